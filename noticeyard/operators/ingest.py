@@ -34,17 +34,20 @@ from noticeyard.sources.staging import materialize, spread
 
 # Order of loads, and source order within a load.
 LOAD_ORDER = ["delivered_at", "delivery_id"]
-SOURCE_ORDER = ["member_name", "row_no"]
+SOURCE_ORDER = ("member_name", "row_no")
+ZIP_SOURCE_ORDER = ("member_no", "row_no")
 _INT32_MIN = -(2 ** 31)
 
 
-def staged_rows(records: DataFrame) -> DataFrame:
+def staged_rows(records: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
     """Staged rows of every delivery: valid records, first per type columns + id.
 
-    Carries ``delivered_at`` so later steps can order loads.
+    ``source_order`` orders records within a delivery.  Carries
+    ``delivered_at`` and the source order columns so later steps can order loads.
     """
-    rows = valid_rows(records, keep=("delivered_at",))
-    return first_per_key(rows, ["delivery_id", *TYPE_COLUMNS, "publication_id"], SOURCE_ORDER)
+    keep = tuple(["delivered_at", *[c for c in source_order if c not in ("member_name", "row_no")]])
+    rows = valid_rows(records, keep=keep)
+    return first_per_key(rows, ["delivery_id", *TYPE_COLUMNS, "publication_id"], list(source_order))
 
 
 def new_publication_types(staged: DataFrame, types: DataFrame) -> DataFrame:
@@ -69,11 +72,12 @@ def all_publication_types(types: DataFrame, new_types: DataFrame) -> DataFrame:
     return types.unionByName(new_types.drop("first_delivery_id"))
 
 
-def stored_publications(staged: DataFrame, publications: DataFrame, all_types: DataFrame) -> DataFrame:
+def stored_publications(staged: DataFrame, publications: DataFrame, all_types: DataFrame,
+                        source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
     """Publications the loads store: ids not stored before, from their first staged row."""
     fresh = staged.join(publications.select(F.col("publication_id").cast("int").alias("publication_id")),
                         "publication_id", "left_anti")
-    first = first_per_key(fresh, ["publication_id"], [*LOAD_ORDER, *SOURCE_ORDER])
+    first = first_per_key(fresh, ["publication_id"], [*LOAD_ORDER, *source_order])
     keyed = first.join(all_types.select("atl_pub_xref", *TYPE_COLUMNS), TYPE_COLUMNS, "inner")
     return keyed.select(
         "publication_id", "atl_pub_xref", "publication_date", "opr_dt", "opr_hr", "opr_interval",
@@ -180,11 +184,15 @@ class LoadResult:
 
 
 def load_deliveries(records: DataFrame, types: DataFrame, publications: DataFrame,
-                    queue: DataFrame) -> LoadResult:
-    """Load every delivery of ``records``, in delivery order, on the stored state."""
-    staged = materialize(staged_rows(spread(records)))
+                    queue: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER) -> LoadResult:
+    """Load every delivery of ``records``, in delivery order, on the stored state.
+
+    ``records`` has the raw record columns (``delivery_id``, ``delivered_at``,
+    ``member_name``, ``row_no``, ``fields``) plus any ``source_order`` column.
+    """
+    staged = materialize(staged_rows(spread(records), source_order))
     fresh_types = new_publication_types(staged, types)
-    stored = stored_publications(staged, publications, all_publication_types(types, fresh_types))
+    stored = stored_publications(staged, publications, all_publication_types(types, fresh_types), source_order)
     jobs = new_jobs(stored, types, queue)
     return LoadResult(staged, fresh_types, stored, jobs.jobs, jobs.rejected)
 

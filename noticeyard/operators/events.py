@@ -64,3 +64,28 @@ def last_event(events: DataFrame, value_cols: list[str]) -> DataFrame:
     packed = F.max(F.struct("seq", "event_id", *extra)).alias("_e")
     return (events.groupBy("queue_id").agg(packed)
             .select("queue_id", *[F.col(f"_e.{c}").alias(c) for c in value_cols]))
+
+
+# White space as Python's str.isspace() sees it, for the reference SQL below.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Reference SQL (DuckDB): one row per distinct finish event with the worker's wording.
+CLASSIFY_OUTCOMES_SQL = f"""
+SELECT event_id, queue_id, event_time,
+       (NOT coalesce(timed_out, false) AND exception IS NULL AND coalesce(exit_code = 0, false)) AS success,
+       CASE WHEN coalesce(timed_out, false) THEN 'Timed out after 300s'
+            WHEN exception IS NOT NULL THEN exception
+            WHEN exit_code = 0 THEN NULL
+            ELSE 'exit=' || coalesce(CAST(exit_code AS VARCHAR), 'None') || ' | stderr='
+                 || substr(regexp_replace(coalesce(stderr, ''), '^{_WS}+|{_WS}+$', '', 'g'), 1, 500)
+       END AS error
+FROM (SELECT * FROM job_events WHERE kind = 'finish' QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+"""
+
+ORPHAN_JOB_EVENTS_SQL = """
+SELECT event_id, queue_id, kind, event_time,
+       CASE WHEN queue_id NOT IN (SELECT queue_id FROM queue_jobs) THEN 'unknown_job' ELSE 'unknown_kind' END AS reason
+FROM (SELECT * FROM job_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+WHERE queue_id NOT IN (SELECT queue_id FROM queue_jobs)
+   OR kind NOT IN ('start', 'finish', 'sweep', 'requeue', 'set_priority')
+"""

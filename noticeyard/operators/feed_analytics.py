@@ -154,3 +154,40 @@ def delivery_overlap(staged: DataFrame, publications: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("staged_ids"),
         F.count_if(F.col("_seen")).alias("seen_ids"))
     return out.withColumn("new_ids", F.col("staged_ids") - F.col("seen_ids"))
+
+
+# Reference SQL (DuckDB) for the feed and publication analyses.
+REPEATED_FEED_RECORDS_SQL = """
+SELECT delivery_id, member_name, row_no, count(*) AS copies
+FROM feed_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+PUBLICATION_VOLUME_BY_DAY_SQL = """
+SELECT t.report_name, p.opr_dt, count(*) AS publications, count(DISTINCT p.opr_hr) AS distinct_hours,
+       count(*) FILTER (WHERE p.opr_hr IS NULL) AS missing_hour,
+       count(*) FILTER (WHERE p.opr_interval IS NULL) AS missing_interval
+FROM publications p LEFT JOIN publication_types t ON p.atl_pub_xref = t.atl_pub_xref
+GROUP BY ALL
+"""
+
+UNROUTED_PUBLICATIONS_SQL = """
+SELECT atl_pub_xref, report_name, reason, count(*) AS publications FROM (
+  SELECT p.atl_pub_xref, t.report_name,
+         CASE WHEN t.atl_pub_xref IS NULL THEN 'unknown_type'
+              WHEN t.sys_string IS NULL THEN 'no_route'
+              WHEN p.opr_dt IS NULL OR p.opr_hr IS NULL OR p.opr_interval IS NULL THEN 'incomplete'
+              WHEN coalesce(t.priority, 3) NOT BETWEEN 1 AND 3 THEN 'bad_priority' END AS reason
+  FROM publications p LEFT JOIN publication_types t ON p.atl_pub_xref = t.atl_pub_xref)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+MISSING_JOBS_SQL = """
+SELECT publication_id, atl_pub_xref, posted_at, sys_string FROM (
+  SELECT p.publication_id, p.atl_pub_xref, p.posted_at,
+         t.sys_string || ' -m ' || t.market_run_id || ' -d ' || strftime(p.opr_dt, '%Y-%m-%d') || ' -r '
+           || p.opr_hr || ' -i ' || p.opr_interval || ' -v ' || t.atlpubversion AS sys_string
+  FROM publications p JOIN publication_types t ON p.atl_pub_xref = t.atl_pub_xref
+  WHERE coalesce(t.priority, 3) BETWEEN 1 AND 3) k
+WHERE sys_string IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM queue_jobs j WHERE j.sys_string = k.sys_string AND j.source_posted_at = k.posted_at)
+"""

@@ -345,3 +345,48 @@ def state_timeline(jobs: DataFrame, events: DataFrame) -> DataFrame:
     return (joined.select("queue_id", F.explode(spans).alias("_s"))
             .select("queue_id", F.col("_s.state.since").alias("since"), F.col("_s.until").alias("until"),
                     *[F.col(f"_s.state.{c}").alias(c) for c in STATE_COLUMNS]))
+
+
+# Reference SQL (DuckDB) of the bulk transitions at the snapshot time.
+_JOB_LIST = ", ".join(JOB_COLUMNS)
+_DISTINCT_KNOWN = """(SELECT * FROM job_events WHERE queue_id IN (SELECT queue_id FROM queue_jobs)
+                      QUALIFY row_number() OVER (PARTITION BY event_id) = 1)"""
+
+RECOVER_STUCK_JOBS_SQL = """
+SELECT queue_id, sys_string, report_name, market_run_id, opr_dt, opr_hr, opr_interval, source_posted_at,
+       CASE WHEN stuck THEN (CASE WHEN attempt_count >= max_attempts THEN 'failed' ELSE 'pending' END)
+            ELSE status END AS status,
+       attempt_count, max_attempts, queued_at,
+       CASE WHEN stuck THEN NULL ELSE started_at END AS started_at,
+       completed_at,
+       CASE WHEN stuck THEN 'Recovered by stuck-job sweep at 2026-03-08 00:00:00 after 10 min threshold '
+                            || '(was running since ' || strftime(started_at, '%Y-%m-%d %H:%M:%S')
+                            || ', attempt ' || attempt_count || '/' || max_attempts || '). Prior error: '
+                            || coalesce(last_error, 'none')
+            ELSE last_error END AS last_error,
+       priority, rescrape_target_time
+FROM (SELECT *, coalesce(status = 'running'
+                         AND started_at < TIMESTAMP '2026-03-08 00:00:00' - INTERVAL 10 MINUTE, false) AS stuck
+      FROM queue_jobs)
+"""
+
+START_JOBS_SQL = f"""
+WITH s AS (SELECT queue_id, arg_min(event_time, (seq, event_id)) AS t
+           FROM {_DISTINCT_KNOWN} WHERE kind = 'start' GROUP BY queue_id)
+SELECT j.queue_id, sys_string, report_name, market_run_id, opr_dt, opr_hr, opr_interval, source_posted_at,
+       CASE WHEN s.t IS NULL THEN status ELSE 'running' END AS status,
+       CASE WHEN s.t IS NULL THEN attempt_count ELSE attempt_count + 1 END AS attempt_count,
+       max_attempts, queued_at,
+       CASE WHEN s.queue_id IS NULL THEN started_at ELSE s.t END AS started_at,
+       completed_at, last_error, priority, rescrape_target_time
+FROM queue_jobs j LEFT JOIN s ON j.queue_id = s.queue_id
+"""
+
+UPGRADE_LEGACY_JOBS_SQL = f"""
+SELECT {_JOB_LIST} FROM queue_jobs
+UNION ALL
+SELECT queue_id, sys_string, report_name, market_run_id, opr_dt, opr_hr, opr_interval, source_posted_at, status,
+       attempt_count, 3 AS max_attempts, queued_at, started_at, completed_at, last_error, 3 AS priority,
+       CAST(NULL AS TIMESTAMP) AS rescrape_target_time
+FROM legacy_jobs
+"""

@@ -206,3 +206,104 @@ def active_key_conflicts(jobs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("jobs"), F.sort_array(F.collect_list("queue_id")).alias("queue_ids"))
             .filter(F.col("jobs") >= 2))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the Spark jobs with it.
+_RUNTIME_US = "(epoch_us(completed_at) - epoch_us(started_at))"
+
+QUEUE_HEALTH_SQL = f"""
+SELECT status,
+       CASE status WHEN 'running' THEN 1 WHEN 'pending' THEN 2 WHEN 'failed' THEN 3 WHEN 'done' THEN 4 END
+           AS status_rank,
+       count(*) AS job_count,
+       min(queued_at) AS oldest_queued_at,
+       max(queued_at) AS newest_queued_at,
+       CAST(sign(sum({_RUNTIME_US})) * ((2 * abs(sum(CAST({_RUNTIME_US} AS HUGEINT))) + count({_RUNTIME_US}) * 1000000)
+            // (2 * count({_RUNTIME_US}) * 1000000)) AS DOUBLE) AS avg_runtime_secs,
+       max({_RUNTIME_US}) / 1e6 AS max_runtime_secs,
+       CAST(sum(attempt_count) AS BIGINT) AS total_attempts,
+       count(*) FILTER (WHERE attempt_count > 1) AS jobs_with_retries
+FROM queue_jobs
+GROUP BY status
+"""
+
+STUCK_JOBS_SQL = """
+SELECT queue_id, priority, report_name, market_run_id, opr_dt, opr_hr, sys_string, attempt_count,
+       max_attempts, started_at,
+       (epoch_us(TIMESTAMP '2026-03-08 00:00:00') - epoch_us(started_at)) / 6e7 AS running_minutes,
+       last_error
+FROM queue_jobs
+WHERE status = 'running' AND started_at < TIMESTAMP '2026-03-08 00:00:00' - INTERVAL 10 MINUTE
+"""
+
+FAILED_JOBS_SQL = """
+SELECT queue_id, priority, report_name, market_run_id, opr_dt, opr_hr, opr_interval, sys_string,
+       attempt_count, max_attempts, queued_at, last_error, completed_at
+FROM queue_jobs WHERE status = 'failed'
+"""
+
+FAILED_JOBS_BY_QUEUED_AT_SQL = """
+SELECT queue_id, report_name, market_run_id, opr_dt, opr_hr, opr_interval, sys_string,
+       attempt_count, max_attempts, queued_at, last_error, completed_at
+FROM legacy_jobs WHERE status = 'failed'
+"""
+
+QUEUE_SUMMARY_SQL = """
+SELECT status, count(*) AS n FROM queue_jobs WHERE status IN ('pending', 'running', 'failed') GROUP BY status
+"""
+
+ELIGIBLE_JOBS_SQL = """
+SELECT * FROM queue_jobs
+WHERE status = 'pending' AND attempt_count < max_attempts
+  AND TIMESTAMP '2026-03-08 00:00:00' > coalesce(rescrape_target_time, TIMESTAMP '1900-01-01 00:00:00')
+"""
+
+NEXT_JOBS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(priority, 3), queued_at, queue_id) AS INTEGER) AS rank,
+         queue_id, priority, queued_at, sys_string
+  FROM ({ELIGIBLE_JOBS_SQL})
+) WHERE rank <= 100
+"""
+
+NEXT_JOBS_MARKET_FIRST_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY CASE WHEN market_run_id = 'DAM' THEN 0 ELSE 1 END,
+                                         source_posted_at, queue_id) AS INTEGER) AS rank,
+         queue_id, market_run_id, source_posted_at, sys_string
+  FROM legacy_jobs WHERE status = 'pending' AND attempt_count < max_attempts
+) WHERE rank <= 100
+"""
+
+STRANDED_JOBS_SQL = """
+SELECT queue_id, priority, attempt_count, max_attempts, queued_at, last_error
+FROM queue_jobs WHERE status = 'pending' AND attempt_count >= max_attempts
+"""
+
+ERROR_CLASS_COUNTS_SQL = """
+SELECT status,
+       CASE WHEN last_error IS NULL THEN 'none'
+            WHEN starts_with(last_error, 'Recovered by stuck-job sweep') THEN 'recovered'
+            WHEN starts_with(last_error, 'Timed out after') THEN 'timeout'
+            WHEN starts_with(last_error, 'exit=') THEN 'exit'
+            ELSE 'exception' END AS error_class,
+       count(*) AS jobs
+FROM queue_jobs GROUP BY ALL
+"""
+
+JOB_RUNTIME_BY_REPORT_SQL = f"""
+SELECT report_name, count(*) AS jobs, avg(secs) AS avg_secs, min(secs) AS min_secs, max(secs) AS max_secs,
+       quantile_disc(secs, 0.5) AS median_secs
+FROM (SELECT report_name, {_RUNTIME_US} / 1e6 AS secs FROM queue_jobs
+      WHERE status = 'done' AND started_at IS NOT NULL AND completed_at IS NOT NULL)
+GROUP BY report_name
+"""
+
+ACTIVE_KEY_CONFLICTS_SQL = """
+SELECT sys_string, source_posted_at, count(*) AS jobs, list(queue_id ORDER BY queue_id) AS queue_ids
+FROM (SELECT queue_id, sys_string, source_posted_at, status FROM queue_jobs
+      UNION ALL SELECT queue_id, sys_string, source_posted_at, status FROM legacy_jobs)
+WHERE status IN ('pending', 'running')
+GROUP BY sys_string, source_posted_at HAVING count(*) >= 2
+"""

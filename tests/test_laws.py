@@ -123,3 +123,38 @@ def test_zip_round_trip(spark, tmp_path):
         ("a.CSV", 2, 3, [("\ufeffREPORT_NAME", "R3"), ("status", "x"), (None, "extra")]),
     ]
     assert [r["archive_id"] for r in zip_errors(scanned).collect()] == [2]
+
+
+def test_backlog_matches_replay_before_each_hour(spark, small):
+    wh = Warehouse(spark, small)
+    jobs, events = wh.queue_jobs, wh.job_events
+    from noticeyard.operators import history
+
+    backlog = {r["hour_end"]: r for r in history.queue_backlog_by_hour(jobs, events).collect()}
+    hours = sorted(backlog)
+    for h in [hours[0], hours[1], hours[len(hours) // 2], hours[-1]]:
+        before = events.filter(F.col("event_time") < F.lit(h).cast("timestamp_ntz"))
+        state = lc.apply_job_events(jobs, before)
+        counts = {r["status"]: r["count"] for r in state.groupBy("status").count().collect()}
+        eligible = rp.eligible_jobs(state, F.lit(h).cast("timestamp_ntz")).count()
+        row = backlog[h]
+        assert [row[s] for s in ("pending", "running", "done", "failed")] == [
+            counts.get(s, 0) for s in ("pending", "running", "done", "failed")]
+        assert row["eligible"] == eligible
+
+
+def test_concurrency_peak_matches_brute_force(spark, small):
+    wh = Warehouse(spark, small)
+    jobs, events = wh.queue_jobs, wh.job_events
+    from noticeyard.operators import history
+
+    last = events.agg(F.max("event_time")).first()[0]
+    spans = [(r["started_at"], r["ended_at"] or last)
+             for r in history.job_attempt_history(jobs, events).collect()]
+    got = {r["hour"]: (r["peak"], r["starts"]) for r in history.running_concurrency_by_hour(jobs, events).collect()}
+    for hour, (peak, starts) in got.items():
+        end = hour.replace(minute=59, second=59, microsecond=999999)
+        instants = {hour} | {s for s, _ in spans if hour <= s <= end} | {e for _, e in spans if hour <= e <= end}
+        want = max(sum(1 for s, e in spans if s <= t < e) for t in instants)
+        assert peak == want
+        assert starts == sum(1 for s, _ in spans if hour <= s <= end)

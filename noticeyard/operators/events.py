@@ -66,10 +66,10 @@ def last_event(events: DataFrame, value_cols: list[str]) -> DataFrame:
             .select("queue_id", *[F.col(f"_e.{c}").alias(c) for c in value_cols]))
 
 
-# White space as Python's str.isspace() sees it, for the reference SQL below.
+# White space as Python's str.isspace() sees it, for the DuckDB SQL below.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-# Reference SQL (DuckDB): one row per distinct finish event with the worker's wording.
+# DuckDB SQL: one row per distinct finish event with the worker's wording.
 CLASSIFY_OUTCOMES_SQL = f"""
 SELECT event_id, queue_id, event_time,
        (NOT coalesce(timed_out, false) AND exception IS NULL AND coalesce(exit_code = 0, false)) AS success,

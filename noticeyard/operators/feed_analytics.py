@@ -156,7 +156,7 @@ def delivery_overlap(staged: DataFrame, publications: DataFrame) -> DataFrame:
     return out.withColumn("new_ids", F.col("staged_ids") - F.col("seen_ids"))
 
 
-# Reference SQL (DuckDB) for the feed and publication analyses.
+# DuckDB SQL for the feed and publication analyses.
 REPEATED_FEED_RECORDS_SQL = """
 SELECT delivery_id, member_name, row_no, count(*) AS copies
 FROM feed_records GROUP BY ALL HAVING count(*) > 1

@@ -347,7 +347,7 @@ def state_timeline(jobs: DataFrame, events: DataFrame) -> DataFrame:
                     *[F.col(f"_s.state.{c}").alias(c) for c in STATE_COLUMNS]))
 
 
-# Reference SQL (DuckDB) of the bulk transitions at the snapshot time.
+# DuckDB SQL of the bulk transitions at the snapshot time.
 _JOB_LIST = ", ".join(JOB_COLUMNS)
 _DISTINCT_KNOWN = """(SELECT * FROM job_events WHERE queue_id IN (SELECT queue_id FROM queue_jobs)
                       QUALIFY row_number() OVER (PARTITION BY event_id) = 1)"""

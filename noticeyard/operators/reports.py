@@ -208,7 +208,7 @@ def active_key_conflicts(jobs: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each
+# DuckDB SQL (tables as views under their names) stating what each
 # report returns; the tests compare the Spark jobs with it.
 _RUNTIME_US = "(epoch_us(completed_at) - epoch_us(started_at))"
 

@@ -108,3 +108,16 @@ def test_quarantine_reasons(spark):
     assert got == {2: ["missing_status"], 3: ["missing_publication_id", "int_overflow"], 4: ["extra_field"],
                    5: ["missing_oasis_section", "missing_market_run_id", "missing_publication_id",
                        "missing_atlpubversion"]}
+
+
+def test_ingest_window(spark):
+    from noticeyard.operators.ingest import ingest_window
+    from noticeyard.schemas import PUBLICATIONS
+
+    stored = spark.createDataFrame([(1, 1, dt.datetime(2025, 1, 15, 1, 0), None, None, None,
+                                     dt.datetime(2025, 1, 15), 1)], PUBLICATIONS)
+    got = ingest_window(stored, "2025-01-15 08:00:01").first()
+    assert (got["start_text"], got["end_text"]) == ("20250114T23:00-0800", "20250116T00:00-0800")
+    empty = ingest_window(spark.createDataFrame([], PUBLICATIONS), "2025-01-15 08:00:01").first()
+    assert empty["start_text"] == "20250113T23:00-0800"
+    assert empty["start_local"] == dt.datetime(2025, 1, 13, 23, 0)

@@ -8,28 +8,22 @@ re-reads the written rows instead of re-parsing the feed.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the session names; a single machine without one gets a folder of its own."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back, when one is set.
-
-    Without a checkpoint folder the plan stays lazy and is recomputed where used.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Write ``df`` to the checkpoint folder once and read it from there on."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noticeyard.llm import bpe, language, packing, pii, quality, secrets, warc
+from noticeyard.llm import bpe, language, ngram_join, packing, passages, pii, quality, secrets, warc
 from noticeyard.sources.tables import table_path
 
 
@@ -51,3 +51,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those that have one."""
     return language.predicted_languages(_table(spark, folder, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share, with the document that keeps a copy."""
+    return passages.repeated_passages(_table(spark, folder, "documents")).drop("doc_key")
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose word n-grams are at least 85 percent alike."""
+    return ngram_join.link_documents(_table(spark, folder, "documents")).drop("text_key")

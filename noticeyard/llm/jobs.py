@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from noticeyard.llm import bpe, language, ngram_join, packing, passages, pii, quality, secrets, warc
+from noticeyard.llm import bpe, language, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
 from noticeyard.sources.tables import table_path
 
 
@@ -61,3 +62,8 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose word n-grams are at least 85 percent alike."""
     return ngram_join.link_documents(_table(spark, folder, "documents")).drop("text_key")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -38,11 +38,11 @@ def valid_priority(priority: Column) -> Column:
 
 def backoff_minutes(attempt: Column) -> Column:
     """Retry delay after a failed attempt: floor(5 * 2^(attempt - 1)) minutes."""
-    return F.floor(F.lit(5.0) * F.pow(F.lit(2.0), attempt - 1)).cast("int")
+    return F.floor(F.lit(5.0) * F.pow(F.lit(2.0), attempt - 1)).cast("bigint")
 
 
 def add_minutes(ts: Column, minutes: Column) -> Column:
-    return F.timestamp_add("MINUTE", minutes, ts)
+    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (minutes * 60).cast("decimal(18,6)"))
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

@@ -189,8 +189,8 @@ def validate_jobs(jobs: DataFrame) -> DataFrame:
         F.when(F.greatest(*[F.col(c).isNull() for c in required]), F.lit("null_required")),
         F.when(~F.coalesce(F.col("status").isin(*JOB_STATUSES), F.lit(False)), F.lit("bad_status")),
         F.when(~F.coalesce(F.col("priority").isin(1, 2, 3), F.lit(False)), F.lit("bad_priority")),
-        F.when(~F.coalesce(F.col("priority").isin(1, 2, 3)
-                           & (F.col("max_attempts") == retry_budget(F.col("priority"))), F.lit(False)),
+        F.when(F.col("priority").isin(1, 2, 3)
+               & ~F.coalesce(F.col("max_attempts") == retry_budget(F.col("priority")), F.lit(False)),
                F.lit("bad_budget")),
         F.when(F.col("_n_id").isNotNull(), F.lit("duplicate_id")),
         F.when(active & F.col("_n_key").isNotNull(), F.lit("duplicate_active_key")),

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,6 +41,12 @@ SCAN_SCHEMA = StructType([
 BATCH_ROWS = 10_000
 
 
+#: Only CRLF and LF end a record, so other carriage returns are set aside while the text is split.
+LONE_RETURN, RETURN_MARK = re.compile(r"\r(?!\n)"), "\ufdd0"
+#: What reading a damaged, encrypted or unknown kind of archive raises.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, csv.Error)
+
+
 def _is_csv(name: str) -> bool:
     return name.lower().endswith(".csv")
 
@@ -51,13 +59,15 @@ def _pair(header: list[str], values: list[str]) -> list[dict]:
 
 
 def _member_records(archive_id: int, member_name: str, member_no: int, data: bytes) -> Iterator[dict]:
-    text = data.decode("utf-8")
+    csv.field_size_limit(sys.maxsize)
+    text = LONE_RETURN.sub(RETURN_MARK, data.decode("utf-8"))
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
     row_no = 0
     for values in reader:
         if not values:
             continue
+        values = [value.replace(RETURN_MARK, "\r") for value in values]
         if header is None:
             header = values
             continue
@@ -75,7 +85,7 @@ def _archive_rows(archive_id: int, content: bytes) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = archive.infolist()
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+    except READ_ERRORS as exc:
         yield _error(archive_id, None, None, f"unreadable archive: {type(exc).__name__}: {exc}")
         return
     for member_no, info in enumerate(members, start=1):
@@ -84,7 +94,7 @@ def _archive_rows(archive_id: int, content: bytes) -> Iterator[dict]:
         try:
             data = archive.read(info)
             rows = list(_member_records(archive_id, info.filename, member_no, data))
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError, csv.Error, UnicodeDecodeError) as exc:
+        except READ_ERRORS as exc:
             yield _error(archive_id, info.filename, member_no, f"unreadable member: {type(exc).__name__}: {exc}")
             continue
         yield from rows

@@ -1,39 +1,31 @@
 """Approximate aggregates with bounded memory per group.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch
-of ``percentile_approx``; both merge partial sketches map-side, so a hot group
+Distinct counts use theta sketches, frequent values an item sketch and quantiles
+the Greenwald-Khanna sketch of ``percentile_approx``; all merge partial sketches map-side, so a hot group
 costs one sketch per task, not one row per input.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticeyard.operators.feed_analytics import delivery_lag_minutes
-from noticeyard.operators.keys import scalar
 
-# Relative standard deviation of the distinct-count sketch (2^16 registers).
-DISTINCT_RSD = 0.005
-# Groups whose estimate is below this get an exact count instead.
-EXACT_BELOW = 2000
+# A distinct-count sketch keeps 2^14 values: counts up to that are exact, larger ones within about 1%.
+DISTINCT_LOG_SIZE = 14
+# Values tracked by the frequent-value sketch; counts are exact while no more different ones occur.
+TRACKED_VALUES = 10000
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Estimated distinct ``value`` per ``group``, exact for small groups.
-
-    Every group gets a sketch estimate; groups estimated below
-    ``EXACT_BELOW`` are then counted exactly over their own rows only, so the
-    exact pass touches a bounded number of distinct values per group.
-    """
-    est = rows.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select(group)
-    exact = (rows.join(small, group, "left_semi").groupBy(group)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(group, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_ids")))
+    """Estimated distinct ``value`` per ``group``, from one sketch each; exact for groups that fit their sketch."""
+    sketch = F.theta_sketch_agg(value, DISTINCT_LOG_SIZE)
+    return rows.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("double").alias("distinct_ids"))
 
 
 def approx_quantiles(rows: DataFrame, group: str, value: str, probs: dict[str, float],
@@ -47,13 +39,12 @@ def approx_quantiles(rows: DataFrame, group: str, value: str, probs: dict[str, f
 def heavy_hitters(values: DataFrame, column: str, min_share: float = 0.045) -> DataFrame:
     """Values whose share of the rows is at least ``min_share``, with their share.
 
-    Counts per value are combined map-side; only the per-value counts are
-    shuffled, and the total is their sum.
+    One pass: a sketch of bounded size per task finds the frequent values, nulls included.
     """
-    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = scalar(counts, F.sum("_n"), 0)
-    share = F.col("_n") / F.lit(max(total, 1))
-    return counts.select(column, share.alias("share")).filter(F.col("share") >= min_share)
+    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / min_share)}, {TRACKED_VALUES})")
+    found = values.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select("rows", F.explode("top").alias("x"))
+    return found.select(F.col("x.item").alias(column), (F.col("x.count") / F.col("rows")).alias("share")).filter(
+        F.col("share") >= min_share)
 
 
 def lag_quantiles(staged: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Merges are picked from a queue of rank buckets.  A two-level bitmap marks the
 buckets in use, so the lowest rank is two find-first-set steps away; a bucket
 holds the positions of its pairs in the linked list of parts.  Entries that a
-later merge outdated are skipped when they come up.  The cost of a merge does
-not depend on the length of the text, which suits very long runs of letters.
+later merge outdated are skipped when they come up.  The cost of a merge hardly
+depends on the length of the text, which suits very long runs of letters, and
+lets many short pieces share one queue.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 #: The split pattern that belongs to the rank files.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Cached text chunks per Python worker; the cache starts afresh beyond it, which changes speed only.
-CACHED = 400_000
+#: Cached chunks and pieces per Python worker; the cache starts afresh beyond it, which changes speed only.
+CACHED = 800_000
+#: Texts are encoded in blocks of about so many characters, and their unseen pieces in blocks of so many bytes.
+TEXT_CHARS, MERGED_BYTES = 1_000_000, 100_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -35,58 +40,105 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece of text: the lowest-ranked pair merges first, leftmost on ties."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    end = list(range(1, n + 1))  # a part starts at i and ends at end[i], where the next one starts
-    before = list(range(-1, n))
-    current = [-1] * n  # rank of the pair that starts at i
-    buckets: dict[int, list[int]] = {}
+class Merges:
+    """The merge ranks by pair of ids, for every way to cut a token into two others."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.end = max(ranks.values()) + 1  # the id that stands after the last part of a piece
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.pairs: dict[int, int] = {}
+        self.of_bytes = np.full(1 << 16, -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.of_bytes[token[0] << 8 | token[1]] = rank
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.pairs[left * (self.end + 1) + right] = rank
+
+
+def encode_pieces(pieces: list[bytes], merges: Merges) -> list[list[int]]:
+    """The ids of each piece of text: its lowest-ranked pair merges first, leftmost on ties.
+
+    All pieces lie in one linked list of parts, in which no pair spans two
+    pieces, and share one queue.  No piece may be empty.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+    n, ranked, base = len(data), merges.pairs.get, merges.end + 1
+    ends = np.cumsum([len(piece) for piece in pieces])
+    starts = np.concatenate([[0], ends[:-1]])
+    after, before, ranks = np.arange(1, n + 1), np.arange(-1, n), np.full(n + 1, -1)
+    after[ends - 1] = before[starts] = n
+    ranks[:n - 1] = merges.of_bytes[data[:-1] << 8 | data[1:]]
+    ranks[ends - 1] = -1  # of the pair that starts here
+    order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0):]
+    firsts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
+    buckets = {int(ranks[at[0]]): at.tolist() for at in np.split(order, firsts[1:]) if len(at)}
     words: dict[int, int] = {}
-    used = 0
+    for rank in buckets:
+        words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+    used = sum(1 << high for high in words)
+    ids = [*merges.single[data].tolist(), merges.end]
+    after, before, current = after.tolist(), before.tolist(), ranks.tolist()
 
-    def offer(i: int) -> None:
+    def offer(rank: int, at: int) -> None:
         nonlocal used
-        rank = ranks.get(piece[i:end[end[i]]], -1) if end[i] < n else -1
-        current[i] = rank
-        if rank >= 0:
-            if rank in buckets:
-                heapq.heappush(buckets[rank], i)
-            else:
-                buckets[rank] = [i]
-                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
-                used |= 1 << (rank >> 8)
+        if rank in buckets:
+            heapq.heappush(buckets[rank], at)
+        else:
+            buckets[rank] = [at]
+            words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+            used |= 1 << (rank >> 8)
 
-    for i in range(n - 1):
-        offer(i)
     while used:
         high = (used & -used).bit_length() - 1
         word = words[high]
         rank = high << 8 | (word & -word).bit_length() - 1
-        bucket = buckets[rank]
-        i = heapq.heappop(bucket)
+        bucket, lower = buckets[rank], False
+        while bucket and not lower:
+            i = heapq.heappop(bucket)
+            if current[i] != rank:
+                continue
+            gone = after[i]
+            current[gone] = -1
+            ids[i] = rank
+            after[i] = right = after[gone]
+            before[right] = i
+            left = before[i]
+            current[i] = own = ranked(rank * base + ids[right], -1)
+            current[left] = other = ranked(ids[left] * base + rank, -1)
+            if own >= 0:
+                offer(own, i)
+                lower = own < rank
+            if other >= 0:
+                offer(other, left)
+                lower = lower or other < rank
         if not bucket:
             del buckets[rank]
-            words[high] = word & word - 1
+            words[high] &= ~(1 << (rank & 255))
             if not words[high]:
-                used &= used - 1
-        if current[i] != rank:
-            continue
-        gone = end[i]
-        current[gone] = -1
-        end[i] = end[gone]
-        if end[i] < n:
-            before[end[i]] = i
-        offer(i)
-        if before[i] >= 0:
-            offer(before[i])
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:end[i]]])
-        i = end[i]
-    return ids
+                used &= ~(1 << high)
+    encoded = []
+    for i in starts.tolist():
+        own = []
+        while i != n:
+            own.append(ids[i])
+            i = after[i]
+        encoded.append(own)
+    return encoded
+
+
+def blocks(items: Iterable, size: int) -> Iterator[list]:
+    """The items in order, in lists that end once their lengths add up to ``size``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += len(item)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
 
 
 def chunks(text: str) -> list[str]:
@@ -118,14 +170,35 @@ class Codec:
     """Encodes texts to ids, written as decimal text, and decodes them."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.tokens = {str(rank): token for token, rank in ranks.items()}
-        self.pieces = ChunkCache(lambda piece: ",".join(map(str, encode_piece(piece.encode(), ranks))))
-        self.chunks = ChunkCache(lambda chunk: ",".join(map(self.pieces.__getitem__, SPLIT.findall(chunk))))
-
-    def encode(self, text: str) -> str:
-        """The ids joined by commas; empty for an empty text."""
-        return ",".join(map(self.chunks.__getitem__, chunks(text))) if text else ""
+        self.known: dict[str, str] = {}  # ids of chunks and pieces
+
+    def _learn(self, found: set[str]) -> None:
+        """Encodes the chunks that are not known yet."""
+        split = {chunk: SPLIT.findall(chunk) for chunk in found}
+        merged = {}
+        for piece in set().union(*split.values()) - self.known.keys():
+            data = piece.encode()
+            if data in self.ranks:
+                self.known[piece] = str(self.ranks[data])
+            else:
+                merged[data] = piece
+        for block in blocks(merged, MERGED_BYTES):
+            for data, ids in zip(block, encode_pieces(block, self.merges)):
+                self.known[merged[data]] = ",".join(map(str, ids))
+        for chunk, pieces in split.items():
+            self.known[chunk] = ",".join(map(self.known.__getitem__, pieces))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[str]:
+        """Each text's ids joined by commas; nothing for an empty text."""
+        for block in blocks(texts, TEXT_CHARS):
+            cut = [chunks(text) if text else [] for text in block]
+            if len(self.known) > CACHED:
+                self.known.clear()
+            self._learn({chunk for own in cut for chunk in own if chunk not in self.known})
+            for own in cut:
+                yield ",".join(map(self.known.__getitem__, own))
 
     def decode(self, ids: str) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.split(","))) if ids else b""
@@ -144,7 +217,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches):
         own = codec(shared.value)
         for batch in batches:
-            ids = [own.encode(text or "") for text in batch["text"].to_pylist()]
+            ids = list(own.encode(text or "" for text in batch["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),
                  pa.array(ids, pa.string()), pa.array([own.decode(x) for x in ids], pa.binary())],
@@ -161,8 +234,7 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         own = codec(shared.value)
         for batch in batches:
             rows = []
-            for text in batch["text"].to_pylist():
-                ids = own.encode(text or "")
+            for ids in own.encode(text or "" for text in batch["text"].to_pylist()):
                 rows.append((ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
                              hashlib.sha256(own.decode(ids)).hexdigest()))
             counts, digests, decoded = zip(*rows) if rows else ((), (), ())

@@ -30,7 +30,7 @@ from noticeyard.functions.timezones import FEED_ZONE, format_local_time, next_lo
 from noticeyard.operators.keys import assign_consecutive_ids, first_per_key, scalar
 from noticeyard.operators.normalize import FEED_FIELDS, valid_rows
 from noticeyard.schemas import ACTIVE_STATUSES, TYPE_COLUMNS
-from noticeyard.sources.staging import materialize, spread
+from noticeyard.sources.staging import materialize
 
 # Order of loads, and source order within a load.
 LOAD_ORDER = ["delivered_at", "delivery_id"]
@@ -190,7 +190,7 @@ def load_deliveries(records: DataFrame, types: DataFrame, publications: DataFram
     ``records`` has the raw record columns (``delivery_id``, ``delivered_at``,
     ``member_name``, ``row_no``, ``fields``) plus any ``source_order`` column.
     """
-    staged = materialize(staged_rows(spread(records), source_order))
+    staged = materialize(staged_rows(records, source_order))
     fresh_types = new_publication_types(staged, types)
     stored = stored_publications(staged, publications, all_publication_types(types, fresh_types), source_order)
     jobs = new_jobs(stored, types, queue)

@@ -13,7 +13,7 @@ from noticeyard.operators import normalize as nz
 from noticeyard.operators import sketches as sk
 from noticeyard.operators.ingest import staged_rows
 from noticeyard.plans import feed
-from noticeyard.sources.staging import spread
+from noticeyard.sources.staging import materialize
 from noticeyard.sources.tables import Warehouse
 
 
@@ -62,7 +62,7 @@ def publication_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return staged_rows(spread(Warehouse(spark, root).feed_records))
+    return staged_rows(Warehouse(spark, root).feed_records)
 
 
 def publication_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def dropped_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return fa.delivery_overlap(_staged(spark, root), Warehouse(spark, root).publications)
+    return fa.delivery_overlap(materialize(_staged(spark, root)), Warehouse(spark, root).publications)
 
 
 def approx_distinct_publications(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def approx_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_reports(spark: SparkSession, root: str) -> DataFrame:
-    names = nz.normalize_feed(spread(Warehouse(spark, root).feed_records)).select("report_name")
+    names = nz.normalize_feed(Warehouse(spark, root).feed_records).select("report_name")
     return sk.heavy_hitters(names, "report_name")
 
 

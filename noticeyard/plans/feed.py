@@ -2,7 +2,7 @@
 
 ``load`` runs the whole loader (all deliveries of ``feed_records`` on the
 stored dimension, publications and queue); the query functions return its
-parts.  Nothing is written here; :mod:`noticeyard.plans.writes` persists a run.
+parts, which the caller may store.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noticeyard.operators import ingest as ig
 from noticeyard.operators import normalize as nz
-from noticeyard.sources.staging import spread
 from noticeyard.sources.tables import Warehouse
 
 
@@ -21,11 +20,11 @@ def load(spark: SparkSession, root: str) -> ig.LoadResult:
 
 
 def normalize_feed(spark: SparkSession, root: str) -> DataFrame:
-    return nz.normalize_feed(spread(Warehouse(spark, root).feed_records))
+    return nz.normalize_feed(Warehouse(spark, root).feed_records)
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return nz.ingest_quarantine(spread(Warehouse(spark, root).feed_records))
+    return nz.ingest_quarantine(Warehouse(spark, root).feed_records)
 
 
 def ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +45,7 @@ def rejected_job_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_load_metrics(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    records = spread(wh.feed_records)
+    records = wh.feed_records
     result = ig.load_deliveries(records, wh.publication_types, wh.publications, wh.queue_jobs)
     return ig.load_metrics(records, nz.ingest_quarantine(records), result)
 
@@ -58,7 +57,7 @@ def enqueue_by_publication_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_feed(spark: SparkSession, root: str) -> DataFrame:
-    return ig.staged_rows(spread(Warehouse(spark, root).feed_records))
+    return ig.staged_rows(Warehouse(spark, root).feed_records)
 
 
 

@@ -1,4 +1,4 @@
-"""Materializing intermediate results and spreading small inputs.
+"""Materializing intermediate results.
 
 A load reads its staged rows several times (new types, publications, jobs,
 metrics).  They are written once to the cluster's shared checkpoint folder
@@ -25,15 +25,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder once and read it from there on."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and pass through untouched; a
-    small file of one row group would otherwise parse in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from noticeyard.sources.staging import spread
 
 # The task-side helpers below use only the standard library and pandas; ship
 # them by value so executors need not have this package installed.
@@ -119,7 +118,7 @@ def scan_archives(archives: DataFrame) -> DataFrame:
     Record rows have ``error`` NULL; an unreadable archive or member gives one
     row with the reason and no fields.
     """
-    return spread(archives.select("archive_id", "content")).mapInPandas(_scan_batches, SCAN_SCHEMA)
+    return archives.select("archive_id", "content").mapInPandas(_scan_batches, SCAN_SCHEMA)
 
 
 def zip_records(scanned: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -40,3 +41,13 @@ def test_stored_documents(spark, library, scale):
     docs = stored_documents(spark, scale)
     got = sorted((tuple(r) for r in bpe.encoding_digests(docs, RANK_FILE).collect()), key=repr)
     assert got == sorted(((r["doc_id"], *expected(library, r["text"])) for r in docs.collect()), key=repr)
+
+
+def test_pieces_that_share_a_queue(library):
+    """Made-up words of few letters, whose pairs repeat and overlap, beside one very long word."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 25))) for letters in ("ab", "enrst", "éèñaü漢") for _ in range(3000)]
+    text = " ".join([*words, "".join(draw.choices("aenr", k=60_000)), *words[:50]])
+    codec = bpe.Codec(bpe.parse_ranks(bpe.read_ranks(RANK_FILE)))
+    for got, own in zip(codec.encode([text, "", text[::-1]]), [text, "", text[::-1]], strict=True):
+        assert [int(x) for x in got.split(",") if x] == library.encode_ordinary(own)

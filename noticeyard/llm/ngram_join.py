@@ -195,10 +195,11 @@ class _Join:
         named = materialize(nodes.join(connected_components(links), "node", "left").select(
             "print", "first_id", F.coalesce("component", "node").alias("group")))
         smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-        answer = materialize(named.join(smallest, "group").select("print", "component_id"))
+        answer = materialize(named.join(smallest, "group").select("print", "component_id", "group"))
         return self.sets.select("doc_id", "text_key", "n", "print").join(answer, "print", "left").select(
             "doc_id", F.col("n").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key")
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key",
+            "group")
 
 
 def link_documents(docs: DataFrame, percent: int = 85, size: int = 4, per_block: int = 1000) -> DataFrame:
@@ -208,17 +209,18 @@ def link_documents(docs: DataFrame, percent: int = 85, size: int = 4, per_block:
     more.  A text without words is linked with nothing.  ``text_key``, a hash of
     the text, tells apart rows that share a document id.
     """
-    return _Join(docs, percent, size, per_block).run()
+    return _Join(docs, percent, size, per_block).run().drop("group")
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
     """The documents, with one of each group of linked ones: the one with the smallest id.
 
-    Repeated rows count as one document.  Texts without words all stay.
+    Repeated rows count as one document.  Texts without words all stay.  Ids may be null or shared: groups are told
+    apart by their texts.
     """
     keyed = docs.withColumn("__text_key", F.xxhash64("text"))
-    linked = link_documents(docs, percent, size)
-    first = linked.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("x"))
+    linked = _Join(docs, percent, size, 1000).run()
+    first = linked.filter("n_shingles > 0").groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("x"))
     empty = linked.filter("n_shingles = 0").select(F.struct("doc_id", "text_key").alias("x"))
     kept = materialize(first.select("x").union(empty).select(
         F.col("x.doc_id").alias("__kept_id"), F.col("x.text_key").alias("__kept_key")).distinct())

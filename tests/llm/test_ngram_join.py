@@ -82,3 +82,10 @@ def test_one_of_each_group_stays(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(306).selectExpr("(id * 7) % 307 AS a", "((id + 1) * 7) % 307 AS b")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(307)}
+
+
+def test_null_and_shared_ids_do_not_join_different_texts(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, texts[0] + " more"), (8, texts[3])]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(kept) == 6 and {r["text"][0] for r in kept} == set("abcdef")

@@ -47,7 +47,7 @@ RULES = BASE_RULES + (
     Rule("word_length", "try_divide(word_chars, n_words)", least=2, most=16),
     Rule("symbols", "try_divide(n_symbols, n_words)", most=0.25),
     Rule("stop_words", "try_divide(n_stop_words, n_words)", least=0.02),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", most=0.3),
+    Rule("repeated_lines", "try_divide(dup_line_chars, line_chars)", most=0.3),
 )
 
 
@@ -93,6 +93,9 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         F.when(F.size(F.array_distinct("__windows")) == F.size("__windows"), 0).otherwise(
             _covered(F.col("__windows"))).cast("long").alias("n_repeat_words"),
         F.size("__lines").cast("long").alias("n_lines"),
+        F.length(F.array_join("__lines", "")).cast("long").alias("line_chars"),
+        (F.length(F.array_join("__lines", "")) - F.length(F.array_join(F.array_distinct("__lines"), ""))).cast("long")
+        .alias("dup_line_chars"),
         (F.col("n_words") - F.size(F.filter("__words", lambda w: ~w.isin(*sorted(set(STOP_WORDS)))))).cast("long")
         .alias("n_stop_words"))
 

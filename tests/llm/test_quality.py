@@ -53,3 +53,15 @@ def test_rejects_junk_and_keeps_prose(spark):
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
+def test_a_short_repeated_line_does_not_reject_long_prose(spark):
+    lines = ["The keeper of the light was in the tower and it shone for all to see, as each ship on its way would pass.",
+             "Nobody on board knew the name of that rock, but they were glad to have this lamp as a guide to the harbour.",
+             "In the morning a boat with bread and oil would come from the town, and with it news of the days before."]
+    long = "\n".join(["Read more", lines[0], "Read more", lines[1], "Read more", lines[2]])
+    repeated = "\n".join([*lines, *lines[:2]])
+    docs = documents(spark, [long, repeated])
+    assert [r["doc_id"] for r in quality.keep_good_documents(docs).collect()] == [0]
+    assert {r["doc_id"]: "repeated_lines" in r["failed_rules"] for r in quality.judge_quality(docs).collect()} == {
+        0: False, 1: True}

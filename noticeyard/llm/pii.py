@@ -81,14 +81,24 @@ def _account_valid(value: Column) -> Column:
     return F.when(F.length(compact).between(15, 34), mod97_valid(compact)).otherwise(False)
 
 
+#: Characters of an account number by country, as its bank-account standard prescribes.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNTS = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                     for length, codes in ACCOUNT_LENGTHS.items())
+
 EMAIL = Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
              near=r"mail|contact|kontakt|correo")
 IP = Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", _ip_valid, near=r"\bip\b|host|server|address")
 CARD = Kind("card", r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){12}", _card_valid,
             near=r"card|visa|karte|carte|tarjeta")
 PHONE = Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _phone_valid, near=r"phone|call|tel|mobil")
-ACCOUNT = Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-               r"[A-Z]{2}[0-9]{2}[ A-Z0-9]", _account_valid, score=0.3, near=r"iban|account|konto|compte|cuenta")
+ACCOUNT = Kind("account", rf"(?<![A-Za-z0-9])(?:{_ACCOUNTS})(?![A-Za-z0-9])",
+               r"[A-Z]{2}[0-9]{2}[ A-Z0-9]", _account_valid, score=0.5, near=r"iban|account|konto|compte|cuenta")
 NATIONAL_ID = Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
                    score=0.2, near=r"ssn|social security|national id")
 KINDS = (EMAIL, IP, CARD, PHONE, ACCOUNT, NATIONAL_ID)

@@ -68,7 +68,15 @@ def test_checksums_and_context_decide_further_kinds(spark):
     texts = ["IBAN GB82 WEST 1234 5698 7654 32 please", "code GB82 WEST 1234 5698 7654 32 please",
              "iban GB83WEST12345698765432", "ssn 123-45-6789", "part 123-45-6789"]
     rows = pii.personal_data_report(documents(spark, texts)).orderBy("doc_id").collect()
-    assert ["account" in r["spans"] or "national_id" in r["spans"] for r in rows] == [True, False, False, True, False]
+    assert ["account" in r["spans"] or "national_id" in r["spans"] for r in rows] == [True, True, False, True, False]
+
+
+def test_accounts_end_where_their_country_says(spark):
+    account = "GB82 WEST 1234 5698 7654 32"
+    texts = [f"IBAN {account} BIC NWBKGB2L", f"pay {account} USD 100", f"to {account}", "NO93 8601 1117 947 NOK 5"]
+    rows = pii.personal_data_report(documents(spark, texts)).orderBy("doc_id").collect()
+    starts = [5, 4, 3, 0]
+    assert all(f"account:{a}:{a + n}" in r["spans"].split(",") for r, a, n in zip(rows, starts, [27, 27, 27, 18]))
 
 
 def test_masking_keeps_rows_and_columns(spark):

@@ -7,8 +7,9 @@ introduces its neighbours, in both directions, to each other, and every node
 keeps the best it has met.  A query starts from its own place in the graph and
 moves on to the neighbours of the best nodes found so far.
 
-Within the graph, vectors travel as one byte per component.  Final scores are
-computed in double precision from the original vectors.
+Within the graph, vectors travel as one byte per component, scaled by their own
+largest one, and this factor.  Final scores are computed in double precision
+from the original vectors.
 """
 
 from __future__ import annotations
@@ -63,13 +64,19 @@ def _grouped(rows: DataFrame, key: str, run, schema: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(each, schema)
 
 
-def _codes(column) -> np.ndarray:
-    return np.stack([np.frombuffer(x, np.int8) for x in column.to_pylist()]).astype(np.float32)
+def _codes(column) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors scaled by their own largest component, and the factors that undo this."""
+    data = np.stack([np.frombuffer(x, np.int8) for x in column.to_pylist()])
+    return data[:, 4:].astype(np.float32), np.ascontiguousarray(data[:, :4]).view(np.float32)
 
 
-def _best(nodes: np.ndarray, codes: np.ndarray, most: int) -> list:
-    """For each node its ``most`` best others among ``nodes``."""
-    scores = codes @ codes.T
+def _best(nodes: np.ndarray, column, most: int) -> list:
+    """For each node its ``most`` best others among ``nodes``.
+
+    A node's own factor is left out: it changes all its scores alike.
+    """
+    codes, factors = _codes(column)
+    scores = codes @ (codes * factors).T
     np.fill_diagonal(scores, -np.inf)
     most = min(most, len(nodes) - 1)
     if most < 1:
@@ -93,7 +100,7 @@ def _start(nodes: DataFrame, count: int, trees: int = 4) -> DataFrame:
     def place(batches):
         for batch in batches:
             if batch.num_rows:
-                codes = _codes(batch["code"])
+                codes, _ = _codes(batch["code"])
                 rng = np.random.default_rng(5)
                 blocks = [(codes @ rng.normal(size=(codes.shape[1], planes)) > 0) @ (1 << np.arange(planes)) * trees + tree
                           if planes else np.full(len(codes), tree) for tree in range(trees)]
@@ -105,7 +112,7 @@ def _start(nodes: DataFrame, count: int, trees: int = 4) -> DataFrame:
     sizes = materialize(placed.groupBy("block").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("parts")))
     split = placed.join(sizes, "block").select(
         F.xxhash64("block", F.pmod(F.xxhash64("node"), "parts")).alias("block"), "node", "code")
-    found = _grouped(split, "block", lambda t: _best(t["node"].to_numpy(), _codes(t["code"]), DEGREE), _EDGES)
+    found = _grouped(split, "block", lambda t: _best(t["node"].to_numpy(), t["code"], DEGREE), _EDGES)
     return materialize(_grouped(found, "node", _merge, _EDGES))
 
 
@@ -117,7 +124,7 @@ def _descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("n") <= DEGREE // 2).drop("n")
     met = edges.union(back).distinct().select(F.col("node").alias("at"), F.col("other").alias("node")).join(
         nodes.select("node", "code"), "node")
-    proposed = _grouped(met, "at", lambda t: _best(t["node"].to_numpy(), _codes(t["code"]), 6), _EDGES)
+    proposed = _grouped(met, "at", lambda t: _best(t["node"].to_numpy(), t["code"], 6), _EDGES)
     return materialize(_grouped(graph.union(proposed), "node", _merge, _EDGES))
 
 
@@ -140,8 +147,8 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, hops: i
         held = new.join(nodes.select(F.col("node").alias("other"), "code"), "other")
 
         def score(table: pa.Table) -> list:
-            query, others, codes = table["node"][0].as_py(), table["other"].to_numpy(), _codes(table["code"])
-            scores = codes @ codes[np.flatnonzero(others == query)[0]]
+            query, others, (codes, factors) = table["node"][0].as_py(), table["other"].to_numpy(), _codes(table["code"])
+            scores = (codes * factors) @ codes[np.flatnonzero(others == query)[0]]
             top = [i for i in np.argsort(-scores, kind="stable")[:DEGREE + 1] if others[i] != query][:DEGREE]
             return [(query, others[top], scores[top])]
 
@@ -170,7 +177,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
             codes = []
             for vector in batch["embedding"].to_pylist():
                 own = np.array(vector, np.float64)
-                codes.append(np.clip(np.rint(own * 127 / scale), -127, 127).astype(np.int8).tobytes())
+                most = np.abs(own).max()
+                codes.append(np.float32(most / scale).tobytes() + np.rint(own / most * 127).astype(np.int8).tobytes())
             yield pa.RecordBatch.from_arrays([batch["node"], batch["print"], batch["embedding"], pa.array(codes, pa.binary())],
                                              names=["node", "print", "embedding", "code"])
 

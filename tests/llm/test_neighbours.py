@@ -48,3 +48,17 @@ def test_many_equal_vectors(spark):
     vectors = spark.range(400).selectExpr("id vec_id", "array(float(1), float(if(id < 300, 0, id))) embedding")
     rows = neighbours.nearest_vectors(vectors, F.col("vec_id") == 40).orderBy("rank").collect()
     assert len(rows) == 20 and [r["vec_id"] for r in rows] == sorted(r["vec_id"] for r in rows)
+
+
+def test_one_very_long_vector_leaves_the_others_apart(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(600, 16)).astype(np.float32)
+    vectors[1] = 0
+    vectors[1, 0] = 1e6
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    got = defaultdict(set)
+    for r in neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"),
+                                        F.col("vec_id") % 20 == 0).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    want = brute_force(rows, lambda i: i % 20 == 0)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.9

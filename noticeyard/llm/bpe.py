@@ -128,12 +128,12 @@ def encode_pieces(pieces: list[bytes], merges: Merges) -> list[list[int]]:
     return encoded
 
 
-def blocks(items: Iterable, size: int) -> Iterator[list]:
+def blocks(items: Iterable, size: int, size_of=len) -> Iterator[list]:
     """The items in order, in lists that end once their lengths add up to ``size``."""
     held, total = [], 0
     for item in items:
         held.append(item)
-        total += len(item)
+        total += size_of(item)
         if total >= size:
             yield held
             held, total = [], 0

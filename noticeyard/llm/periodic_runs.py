@@ -90,27 +90,35 @@ def matching_stretches(words: np.ndarray, longest: int) -> Iterator[tuple[np.nda
         octave = 4 if octave == 1 else 2 * octave
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
-    """One row per stretch that a tile found: document, period, start and end."""
+def _searched(docs: DataFrame, repetitive: bool) -> DataFrame:
+    """The documents in which tiles found stretches, with these; or else the other ones, as they are."""
 
     def run(batches):
         for batch in batches:
-            texts = zip(batch["doc_key"].to_pylist(), (text or "" for text in batch["text"].to_pylist()))
-            for block in blocks(([key, text] for key, text in texts), BLOCK_CHARS, size_of=lambda x: len(x[1])):
+            rows = zip(batch["doc_id"].to_pylist(), batch["doc_key"].to_pylist(), batch["text"].to_pylist())
+            for block in blocks(rows, BLOCK_CHARS, size_of=lambda row: len(row[2] or "")):
                 number = defaultdict(count().__next__)
                 codes, starts = [], [0]
-                for _, text in block:
-                    codes += map(number.__getitem__, text.encode().split())
+                for *_, text in block:
+                    codes += map(number.__getitem__, (text or "").encode().split())
                     codes.append(number[len(starts)])  # ends the document: equals no other word
                     starts.append(len(codes))
-                starts, keys = np.array(starts), np.array([key for key, _ in block])
-                for period, start, end in matching_stretches(np.array(codes), int(np.diff(starts).max()) - 1):
-                    doc = np.searchsorted(starts, start, "right") - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[doc]), pa.array(period), pa.array(start - starts[doc]), pa.array(end - starts[doc])],
-                        names=["doc_key", "period", "start", "end"])
-
-    return docs.select("doc_key", "text").mapInArrow(run, "doc_key bigint, period bigint, start bigint, end bigint")
+                starts = np.array(starts)
+                found = list(matching_stretches(np.array(codes), int(np.diff(starts).max()) - 1))
+                period, start, end = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+                doc = np.searchsorted(starts, start, "right") - 1
+                own = np.bincount(doc, minlength=len(block))
+                chosen = np.flatnonzero((own > 0) == repetitive)
+                order, shift = np.argsort(doc, kind="stable"), starts[doc]
+                pieces = pa.StructArray.from_arrays([pa.array(x[order]) for x in (period, start - shift, end - shift)],
+                                                    names=["period", "start", "end"])
+                ends = pa.array(np.concatenate([[0], np.cumsum(own[chosen])]), pa.int32())
+                columns = [pa.array([block[i][c] for i in chosen], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pieces)],
+                                                 names=["doc_id", "doc_key", "text", "pieces"])
+
+    return docs.mapInArrow(run, "doc_id bigint, doc_key bigint, text string, "
+                                "pieces array<struct<period: bigint, start: bigint, end: bigint>>")
 
 
 def _runs(stretches: DataFrame) -> DataFrame:
@@ -147,8 +155,9 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     short text has no runs; a null text collapses to an empty one.  Repeated
     rows and rows with equal or null ids each get their own result.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("doc_key"))
-    runs = Scratch(docs.sparkSession).store("runs", _runs(_stretches(keyed)))
+    keyed, scratch = docs.select("doc_id", F.xxhash64("text").alias("doc_key"), "text"), Scratch(docs.sparkSession)
+    searched = scratch.store("repetitive", _searched(keyed, True))
+    runs = scratch.store("runs", _runs(searched.select("doc_key", F.inline("pieces"))))
 
     def run(batches):
         for batch in batches:
@@ -157,9 +166,9 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], batch["runs"], pa.array([collapse(*pair) for pair in pairs], pa.string())],
                 names=["doc_id", "runs", "collapsed"])
 
-    return keyed.join(runs, "doc_key", "left").select(
-        "doc_id", "text", F.coalesce("runs", F.array().cast(RUN)).alias("runs")).mapInArrow(
-        run, f"doc_id bigint, runs {RUN}, collapsed string")
+    none = F.array().cast(RUN)
+    return searched.join(runs, "doc_key", "left").select("doc_id", "text", F.coalesce("runs", none).alias("runs")).union(
+        _searched(keyed, False).select("doc_id", "text", none)).mapInArrow(run, f"doc_id bigint, runs {RUN}, collapsed string")
 
 
 def strongest(runs: Column) -> Column:

@@ -141,13 +141,19 @@ def blocks(items: Iterable, size: int, size_of=len) -> Iterator[list]:
         yield held
 
 
+#: White space other than blanks and line feeds.
+_OTHER_SPACE = [chr(c) for c in (*range(9, 14), *range(28, 32), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                                 0x202F, 0x205F, 0x3000) if c != 10]
+
+
 def chunks(text: str) -> list[str]:
     """Cuts a text, which may not be empty, before blanks and line breaks, where the split pattern always cuts too.
 
-    Only runs of several such characters need the pattern's own look-ahead;
-    texts that have them are cut before each run instead.
+    Only runs of several white-space characters of any kind need the pattern's
+    own look-ahead; texts that have them are cut before each run instead.
     """
-    if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in ("\0", "  ", "\n\n", " \n", "\n ")):
+    if (text[0] in " \n" or text[-1] in " \n" or any(x in text for x in ("\0", "  ", "\n\n", " \n", "\n "))
+            or any(x in text for x in _OTHER_SPACE) and regex.search(r"\s\s|\s$", text)):
         return regex.findall(r"\s+\S*|\S+", text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 

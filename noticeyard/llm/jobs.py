@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeyard.llm import bpe, language, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
+from noticeyard.llm import alignment, bpe, language, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
 from noticeyard.sources.tables import table_path
 
 
@@ -67,3 +67,9 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, and where they end together."""
+    return alignment.alignment_report(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"),
+                                      _tokenizer_file("piece_bpe_32k.model"))

@@ -27,7 +27,7 @@ PACKED = PIECES + ", sequence_id bigint, offset bigint, done boolean"
 
 
 @lru_cache(maxsize=2)
-def _encoded_chunks(content: bytes) -> ChunkCache:
+def encoded_chunks(content: bytes) -> ChunkCache:
     """Chunk of text to its ids as little-endian 32-bit numbers."""
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=parse_ranks(content), special_tokens={})
     return ChunkCache(lambda chunk: np.array(encoding.encode_ordinary(chunk), "<u4").tobytes())
@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id:
     last = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        cache = _encoded_chunks(shared.value)
+        cache = encoded_chunks(shared.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

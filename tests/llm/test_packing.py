@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
-from noticeyard.llm import packing
+from noticeyard.llm import bpe, packing
 from tests.llm.samples import documents, stored_documents
 from tokenizers import Tokenizer
 
@@ -79,3 +81,18 @@ def test_bound_never_exceeds_the_best_packing(lengths):
     best = fewest(tuple(lengths), ())
     used = len(packing.best_fit(np.array(lengths), 12)[2])
     assert packing.lower_bound(np.array(lengths), 12) <= best <= used
+
+
+def test_ids_around_mixed_white_space(spark):
+    """Random texts of blanks, tabs, no-break spaces and line breaks against the tokenizers library."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("ab  \t\n\r 　\x0b", k=rng.randint(1, 30))) for _ in range(2000)]
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    known = packing.encoded_chunks(bpe.read_ranks(RANK_FILE))
+    multi_ranks = bpe.parse_ranks(bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")))
+    multi = tiktoken.Encoding("multi", pat_str=bpe.SPLIT.pattern, mergeable_ranks=multi_ranks, special_tokens={})
+    codec = bpe.Codec(multi_ranks)
+    for text, other in zip(texts, codec.encode(texts)):
+        ids = np.frombuffer(b"".join(known[chunk] for chunk in bpe.chunks(text)), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert [int(x) for x in other.split(",")] == multi.encode_ordinary(text), repr(text)

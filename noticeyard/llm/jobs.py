@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeyard.llm import alignment, bpe, language, neighbours, ngram_join, packing, passages, pii, quality, secrets, warc
+from noticeyard.llm import alignment, bpe, language, neighbours, ngram_join, packing, passages, pii, quality, secrets, substrings, warc
 from noticeyard.sources.tables import table_path
 
 
@@ -73,3 +73,8 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens by two tokenizers, and where they end together."""
     return alignment.alignment_report(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"),
                                       _tokenizer_file("piece_bpe_32k.model"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier one has, as a digest."""
+    return substrings.removal_digests(_table(spark, folder, "documents"))

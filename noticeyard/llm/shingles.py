@@ -51,3 +51,11 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(min(size, len(hashes))):
         out = mix(out + hashes[i:i + n])
     return out
+
+
+def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash for the ``size`` bytes from each place on."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _power(_BASE, len(data)))])
+    return mix((sums[size:] - sums[:-size]) * _power(pow(_BASE, -1, 1 << 64), len(data))[:len(data) - size + 1])

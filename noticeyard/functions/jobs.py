@@ -13,6 +13,9 @@ BUDGET_BY_PRIORITY = {1: 10, 2: 5}
 DEFAULT_BUDGET = 3
 DEFAULT_PRIORITY = 3
 
+# Retries never wait beyond this time.
+LAST_MINUTE = "9999-12-31 23:59:00"
+
 # Worker wording of run results.
 TIMEOUT_MESSAGE = "Timed out after 300s"
 STDERR_LIMIT = 500
@@ -42,7 +45,10 @@ def backoff_minutes(attempt: Column) -> Column:
 
 
 def add_minutes(ts: Column, minutes: Column) -> Column:
-    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (minutes * 60).cast("decimal(18,6)"))
+    """``ts`` plus whole minutes; the last minute that timestamps can tell where that lies beyond it."""
+    end = F.lit(LAST_MINUTE).cast("timestamp_ntz")
+    room = F.timestamp_diff("MINUTE", ts, end)
+    return F.when(minutes < room, F.timestamp_add("MINUTE", F.least(minutes, room).cast("int"), ts)).otherwise(end)
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

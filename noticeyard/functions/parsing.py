@@ -20,13 +20,10 @@ WHITESPACE_CLASS = (
 # An integer: optional sign and ASCII digits, spaces around allowed.
 _INT_RE = r"^ *([+-]?[0-9]+) *\z"
 
-# Accepted timestamp layouts; every field but the year may be unpadded.
-_TS_ISO_T = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
-_TS_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
-_TS_ISO_SPACE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
-
-# Accepted date layouts.
-_DATE_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+# Accepted timestamp and date layouts; every field but the year may be unpadded.
+_TS_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_TS_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})\z"
+_DATE_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _DATE_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
@@ -47,8 +44,7 @@ def is_integer_text(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """32-bit integer from text; NULL for empty, junk, decimals or overflow."""
-    digits = F.regexp_extract(c, _INT_RE, 1)
-    return F.when(is_integer_text(c), digits.try_cast("int"))
+    return F.when(is_integer_text(c), c.try_cast("int"))
 
 
 def int_overflow(c: Column) -> Column:
@@ -56,35 +52,17 @@ def int_overflow(c: Column) -> Column:
     return is_integer_text(c) & parse_int(c).isNull()
 
 
-def _num(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).try_cast("int")
-
-
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    valid = (h < 24) & (mi < 60) & (s < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-
-
 def parse_timestamp(c: Column) -> Column:
     """Zoneless timestamp from ``yyyy-M-dTH:m:s``, ``M/d/yyyy H:m`` or ``yyyy-M-d H:m:s``.
 
     The whole text must match; offsets, fractions, bare dates and impossible
     dates give NULL.
     """
-    iso_t = _make_ts(*[_num(c, _TS_ISO_T, i) for i in range(1, 7)])
-    us = _make_ts(_num(c, _TS_US, 3), _num(c, _TS_US, 1), _num(c, _TS_US, 2),
-                  _num(c, _TS_US, 4), _num(c, _TS_US, 5), F.lit(0))
-    iso_space = _make_ts(*[_num(c, _TS_ISO_SPACE, i) for i in range(1, 7)])
-    return (F.when(c.rlike(_TS_ISO_T), iso_t)
-            .when(c.rlike(_TS_US), us)
-            .when(c.rlike(_TS_ISO_SPACE), iso_space))
+    return (F.when(c.rlike(_TS_ISO), c.try_cast("timestamp_ntz"))
+            .when(c.rlike(_TS_US), F.regexp_replace(c, _TS_US, "$3-$1-$2 $4:00").try_cast("timestamp_ntz")))
 
 
 def parse_date(c: Column) -> Column:
     """Date from ``yyyy-M-d`` or ``M/d/yyyy``; anything else gives NULL."""
-    zero = F.lit(0)
-    iso = F.try_make_timestamp_ntz(_num(c, _DATE_ISO, 1), _num(c, _DATE_ISO, 2),
-                                   _num(c, _DATE_ISO, 3), zero, zero, zero)
-    us = F.try_make_timestamp_ntz(_num(c, _DATE_US, 3), _num(c, _DATE_US, 1),
-                                  _num(c, _DATE_US, 2), zero, zero, zero)
-    return (F.when(c.rlike(_DATE_ISO), iso).when(c.rlike(_DATE_US), us)).cast("date")
+    return (F.when(c.rlike(_DATE_ISO), c.try_cast("date"))
+            .when(c.rlike(_DATE_US), F.regexp_replace(c, _DATE_US, "$3-$1-$2").try_cast("date")))

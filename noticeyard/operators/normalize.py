@@ -42,49 +42,30 @@ def is_csv_member(member_name: Column) -> Column:
 
 
 def _normalized_name(name: Column) -> Column:
-    return F.lower(F.regexp_replace(name, f"^{BOM}", ""))
-
-
-def _header_names() -> list[str]:
-    names = []
-    for field in FEED_FIELDS:
-        names.append(field)
-        if field not in NO_ALIAS_FIELDS:
-            names.append(alias_of(field))
-    return names
+    return F.lower(F.when(name.startswith(BOM), F.substring(name, 2, 1 << 30)).otherwise(name))
 
 
 def with_resolved_text(records: DataFrame) -> DataFrame:
     """Adds ``_t_<field>``, the raw text of each of the ten fields, and ``_extra``.
 
-    One native ``aggregate`` pass over the record's fields keeps, per header
-    name of interest, the value of the last header with that name (later
-    headers win).  It is its own projection, so the parsers that read a text
-    several times do not repeat the pass.  ``_extra`` flags an entry without
-    a header name.
+    Names and values are turned round once, so the first place of a name is its
+    last header, which wins; each field then takes one look-up.  ``_extra``
+    flags an entry without a header name.
     """
-    names = _header_names()
-    init = F.struct(*[F.lit(None).cast("string").alias(n) for n in names])
-
-    def step(acc: Column, x: Column) -> Column:
-        return F.struct(*[F.when(x["name"] == F.lit(n), x["value"]).otherwise(acc[n]).alias(n) for n in names])
-
-    headers = F.transform("fields", lambda x: F.struct(_normalized_name(x["name"]).alias("name"),
-                                                        x["value"].alias("value")))
+    names = F.reverse(F.transform("fields.name", _normalized_name))
     # Emitted through a one-row generator: filters on the resolved texts (such as
     # "has a failed check") then stay above it instead of being pushed down into
-    # the scan with the whole resolution pass inlined once per reference.
-    resolved = F.array(F.struct(F.aggregate(headers, init, step).alias("_slots"),
-                                F.exists("fields", lambda x: x["name"].isNull()).alias("_extra")))
-    slots = records.select("*", F.inline(resolved))
-    text = {}
-    for field in FEED_FIELDS:
-        own = F.col(f"_slots.{field}")
-        if field in NO_ALIAS_FIELDS:
-            text[field] = own
-        else:
-            text[field] = F.coalesce(F.nullif(own, F.lit("")), F.col(f"_slots.{alias_of(field)}"))
-    return slots.withColumns({f"_t_{f}": text[f] for f in FEED_FIELDS}).drop("_slots")
+    # the scan with the whole resolution inlined once per reference.
+    turned = F.array(F.struct(names.alias("_names"), F.reverse("fields.value").alias("_values")))
+    found = records.select("*", F.inline(turned))
+
+    def value(name: str) -> Column:
+        return F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
+
+    text = {f: value(f) if f in NO_ALIAS_FIELDS else F.coalesce(F.nullif(value(f), F.lit("")), value(alias_of(f)))
+            for f in FEED_FIELDS}
+    extra = F.size(F.array_compact("_names")) < F.size("_names")
+    return found.withColumns({**{f"_t_{f}": text[f] for f in FEED_FIELDS}, "_extra": extra}).drop("_names", "_values")
 
 
 def resolved_text_columns() -> dict[str, Column]:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from noticeyard.functions.jobs import effective_priority, render_command, retry_budget, valid_priority
 from noticeyard.functions.timezones import FEED_ZONE, format_local_time, next_local_midnight, ntz_literal
 from noticeyard.operators.keys import assign_consecutive_ids, first_per_key, scalar
-from noticeyard.operators.normalize import FEED_FIELDS, valid_rows
+from noticeyard.operators.normalize import FEED_FIELDS, is_csv_member, normalize_with_reasons
 from noticeyard.schemas import ACTIVE_STATUSES, TYPE_COLUMNS
 from noticeyard.sources.staging import materialize
 
@@ -45,9 +45,17 @@ def staged_rows(records: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER
     ``source_order`` orders records within a delivery.  Carries
     ``delivered_at`` and the source order columns so later steps can order loads.
     """
-    keep = tuple(["delivered_at", *[c for c in source_order if c not in ("member_name", "row_no")]])
-    rows = valid_rows(records, keep=keep)
-    return first_per_key(rows, ["delivery_id", *TYPE_COLUMNS, "publication_id"], list(source_order))
+    return staged_valid_rows(parsed_records(records, source_order), source_order)
+
+
+def parsed_records(records: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """Typed records with ``reasons``, the failed checks, and what orders them within and across loads."""
+    return normalize_with_reasons(records, ("delivered_at", *[c for c in source_order if c not in ("member_name", "row_no")]))
+
+
+def staged_valid_rows(parsed: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    valid = parsed.filter(F.size("reasons") == 0).drop("reasons")
+    return first_per_key(valid, ["delivery_id", *TYPE_COLUMNS, "publication_id"], list(source_order))
 
 
 def new_publication_types(staged: DataFrame, types: DataFrame) -> DataFrame:
@@ -122,15 +130,20 @@ class NewJobs:
 def new_jobs(stored: DataFrame, types: DataFrame, queue: DataFrame) -> NewJobs:
     """Follow-up jobs for newly stored, routed publications.
 
-    Candidates with a priority outside 1-3 are rejected.  Per
-    ``(sys_string, source_posted_at)`` the best priority, then lowest id,
-    survives, unless an active job of the queue already holds the key.
+    Per ``(sys_string, source_posted_at)`` the best priority, then lowest id,
+    survives, unless an active job of the queue already holds the key.  All
+    other candidates are rejected, with the first reason that applies: a
+    priority outside 1-3, an active job, or a better candidate.
     """
-    cand = job_candidates(stored, types)
-    rejected = cand.filter(~valid_priority(F.col("priority")))
-    ok = cand.filter(valid_priority(F.col("priority"))).withColumn("source_posted_at", F.col("posted_at"))
-    best = first_per_key(ok, ["sys_string", "source_posted_at"], ["priority", "publication_id"])
-    kept = best.join(active_job_keys(queue), ["sys_string", "source_posted_at"], "left_anti")
+    key = ["sys_string", "source_posted_at"]
+    cand = job_candidates(stored, types).withColumn("source_posted_at", F.col("posted_at"))
+    valid = valid_priority(F.col("priority"))
+    best = first_per_key(cand.filter(valid), key, ["priority", "publication_id"])
+    active = active_job_keys(queue).distinct()
+    kept = best.join(active, key, "left_anti")
+    reason = F.when(~valid, "bad_priority").when(F.col("_active"), "active_job").otherwise("duplicate")
+    rejected = (cand.join(kept.select("publication_id"), "publication_id", "left_anti")
+                .join(active.withColumn("_active", F.lit(True)), key, "left"))
     base = new_queue_id_base(queue)
     out = kept.select(
         queue_id_for_publication(base).alias("queue_id"),
@@ -140,8 +153,7 @@ def new_jobs(stored: DataFrame, types: DataFrame, queue: DataFrame) -> NewJobs:
         F.col("posted_at").alias("queued_at"), F.col("priority").cast("int").alias("priority"),
         F.col("batch_id"),
     )
-    return NewJobs(out, rejected.select("publication_id", "batch_id", "atl_pub_xref", "sys_string",
-                                        "priority"))
+    return NewJobs(out, rejected.select("publication_id", *key, "priority", reason.alias("reason")))
 
 
 def jobs_by_publication_date(stored: DataFrame, types: DataFrame, queue: DataFrame) -> DataFrame:
@@ -190,7 +202,12 @@ def load_deliveries(records: DataFrame, types: DataFrame, publications: DataFram
     ``records`` has the raw record columns (``delivery_id``, ``delivered_at``,
     ``member_name``, ``row_no``, ``fields``) plus any ``source_order`` column.
     """
-    staged = materialize(staged_rows(records, source_order))
+    return load_staged(materialize(staged_rows(records, source_order)), types, publications, queue, source_order)
+
+
+def load_staged(staged: DataFrame, types: DataFrame, publications: DataFrame, queue: DataFrame,
+                source_order: tuple[str, ...] = SOURCE_ORDER) -> LoadResult:
+    """The load of rows that are staged, and stored, already."""
     fresh_types = new_publication_types(staged, types)
     stored = stored_publications(staged, publications, all_publication_types(types, fresh_types), source_order)
     jobs = new_jobs(stored, types, queue)
@@ -199,8 +216,6 @@ def load_deliveries(records: DataFrame, types: DataFrame, publications: DataFram
 
 def load_metrics(records: DataFrame, quarantine: DataFrame, result: LoadResult) -> DataFrame:
     """Row counts per delivery at every stage of the load; 0 when nothing qualifies."""
-    from noticeyard.operators.normalize import is_csv_member
-
     base = (records.groupBy("delivery_id")
             .agg(F.min("delivered_at").alias("delivered_at"),
                  F.count(F.lit(1)).alias("records"),

@@ -214,25 +214,21 @@ def requeue_requests(events: DataFrame) -> DataFrame:
     return events.filter(F.col("kind") == "requeue").select("queue_id").distinct()
 
 
-@dataclass
-class PriorityChanges:
-    applied: DataFrame
-    refused: DataFrame
-
-
-def priority_changes(jobs: DataFrame, events: DataFrame) -> PriorityChanges:
-    """Per known job, its highest-seq priority change (NULL means 3).
-
-    Values outside 1-3 are refused and listed, not applied.
-    """
+def priority_changes(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per known job, its highest-seq priority change (NULL means 3), unless its value is outside 1-3."""
     changes = known_events(events, jobs).filter(F.col("kind") == "set_priority")
-    last = last_event(changes, ["event_id", "event_time", "priority"]).withColumn(
-        "priority", effective_priority(F.col("priority")))
-    return PriorityChanges(
-        applied=last.filter(valid_priority(F.col("priority"))).select("queue_id", "priority"),
-        refused=last.filter(~valid_priority(F.col("priority")))
-        .select("queue_id", "event_id", "event_time", "priority"),
-    )
+    last = last_event(changes, ["priority"]).withColumn("priority", effective_priority(F.col("priority")))
+    return last.filter(valid_priority(F.col("priority")))
+
+
+def refused_priority_changes(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Logged changes to a priority outside 1-3, with the priority that the job has after all events."""
+    refused = known_events(events.filter((F.col("kind") == "set_priority") & ~valid_priority(F.col("priority"))), jobs)
+    asked = refused.select("queue_id").distinct()
+    current = apply_job_events(jobs.join(asked, "queue_id", "left_semi"), events.join(asked, "queue_id", "left_semi"))
+    return refused.withColumnRenamed("priority", "refused_priority").join(
+        current.select("queue_id", "priority"), "queue_id").select(
+        "event_id", "queue_id", "event_time", "refused_priority", "priority")
 
 
 def stranded_by_changes(jobs: DataFrame, changed: DataFrame) -> DataFrame:

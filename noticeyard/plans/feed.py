@@ -8,9 +8,11 @@ parts, which the caller may store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noticeyard.operators import ingest as ig
 from noticeyard.operators import normalize as nz
+from noticeyard.sources.staging import materialize
 from noticeyard.sources.tables import Warehouse
 
 
@@ -44,10 +46,11 @@ def rejected_job_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per delivery at every stage of the load; the feed is parsed once and stored for all of them."""
     wh = Warehouse(spark, root)
-    records = wh.feed_records
-    result = ig.load_deliveries(records, wh.publication_types, wh.publications, wh.queue_jobs)
-    return ig.load_metrics(records, nz.ingest_quarantine(records), result)
+    parsed = materialize(ig.parsed_records(wh.feed_records))
+    result = ig.load_staged(materialize(ig.staged_valid_rows(parsed)), wh.publication_types, wh.publications, wh.queue_jobs)
+    return ig.load_metrics(wh.feed_records, parsed.filter(F.size("reasons") > 0), result)
 
 
 def enqueue_by_publication_date(spark: SparkSession, root: str) -> DataFrame:

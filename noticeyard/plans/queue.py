@@ -137,12 +137,12 @@ def requeue_messages(spark: SparkSession, root: str) -> DataFrame:
 def set_job_priority(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     jobs = wh.queue_jobs
-    return lc.set_job_priority(jobs, lc.priority_changes(jobs, wh.job_events).applied)
+    return lc.set_job_priority(jobs, lc.priority_changes(jobs, wh.job_events))
 
 
 def refused_priority_changes(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return lc.priority_changes(wh.queue_jobs, wh.job_events).refused
+    return lc.refused_priority_changes(wh.queue_jobs, wh.job_events)
 
 
 def stranded_after_priority_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,10 @@ def scan_zip_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
-    return zip_errors(scan_archives(Warehouse(spark, root).feed_archives))
+    """Archives (member number 0) and CSV members that cannot be read to their end, with the reason."""
+    archives = Warehouse(spark, root).feed_archives
+    return zip_errors(scan_archives(archives)).join(archives.select("archive_id", "path", "modified_at"), "archive_id").select(
+        "archive_id", "path", "modified_at", "member_no", "member_name", "reason")
 
 
 def load_archives(spark: SparkSession, root: str) -> ig.LoadResult:

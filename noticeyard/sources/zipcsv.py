@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import re
+import struct
 import sys
 import zipfile
 import zlib
@@ -43,7 +45,8 @@ BATCH_ROWS = 10_000
 #: Only CRLF and LF end a record, so other carriage returns are set aside while the text is split.
 LONE_RETURN, RETURN_MARK = re.compile(r"\r(?!\n)"), "\ufdd0"
 #: What reading a damaged, encrypted or unknown kind of archive raises.
-READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, csv.Error)
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, csv.Error,
+               lzma.LZMAError, struct.error)
 
 
 def _is_csv(name: str) -> bool:
@@ -85,7 +88,7 @@ def _archive_rows(archive_id: int, content: bytes) -> Iterator[dict]:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = archive.infolist()
     except READ_ERRORS as exc:
-        yield _error(archive_id, None, None, f"unreadable archive: {type(exc).__name__}: {exc}")
+        yield _error(archive_id, None, 0, f"unreadable archive: {type(exc).__name__}: {exc}")
         return
     for member_no, info in enumerate(members, start=1):
         if info.is_dir() or not _is_csv(info.filename):

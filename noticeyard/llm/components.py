@@ -8,23 +8,35 @@ from pyspark.sql import functions as F
 from noticeyard.sources.staging import materialize
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """``parents(node, name)`` with every node under the end of its chain of names, which halves at each step."""
+    while True:
+        above = parents.select(F.col("node").alias("name"), F.col("name").alias("above"))
+        jumped = materialize(parents.join(above, "name").select(
+            "node", F.col("above").alias("name"), (F.col("above") != F.col("name")).alias("moved")))
+        parents = jumped.drop("moved")
+        if jumped.filter("moved").isEmpty():
+            return parents
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``links(a, b)`` to one row ``(node, component)`` per linked node; a component is named by its smallest node.
 
-    Every node takes the smallest name among its neighbours, then the name that
-    this one has taken, until no name changes.  The jumps make the number of
-    steps grow with the logarithm of a chain's length.
+    Every node hooks onto its smallest neighbour, and whole trees of hooked
+    nodes become one node.  Links between such nodes are the next, smaller
+    graph.  At most half of the nodes are left each time, and a tree of any
+    depth takes a logarithmic number of steps.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    names = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")))
-    while True:
-        near = (both.join(names.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-                .agg(F.min("component").alias("near")))
-        taken = materialize(names.join(near, "node").select(
-            "node", F.least("component", "near").alias("component"), F.col("component").alias("before")))
-        jump = taken.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        jumped = materialize(taken.join(jump, "component").select(
-            "node", F.col("next").alias("component"), (F.col("next") != F.col("before")).alias("changed")))
-        names = jumped.drop("changed")
-        if not jumped.filter("changed").limit(1).count():
-            return names
+    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
+    levels = []
+    while not levels or not edges.isEmpty():
+        parents = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("name")))
+        levels.append(_roots(parents))
+        first, second = (levels[-1].select(F.col("node").alias(side), F.col("name").alias(f"_{side}")) for side in "ab")
+        edges = materialize(edges.join(first, "a").join(second, "b").filter("_a != _b").select(
+            F.col("_a").alias("a"), F.col("_b").alias("b")).distinct())
+    names = levels.pop()
+    while levels:
+        above = names.select(F.col("node").alias("name"), F.col("name").alias("above"))
+        names = levels.pop().join(above, "name", "left").select("node", F.coalesce("above", "name").alias("name"))
+    return names.withColumnRenamed("name", "component")

@@ -12,14 +12,21 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"[^\W\d_]+")
+_ASCII_WORD, _WORD = re.compile(r"[a-z]+"), regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 UNKNOWN = "und"
 LONGEST = 5
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters and the marks that combine with them, in lower case."""
+    low = (text or "").lower()
+    return _ASCII_WORD.findall(low) if low.isascii() else _WORD.findall(low)
+
+
 def held_out(doc_id):
     """A fifth of the documents, by a checksum of their id, is never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -33,10 +40,9 @@ def _grams(word: str, size: int) -> list[str]:
 class LanguageModel:
     """Log frequencies per language of words and of n-grams."""
 
-    def __init__(self, counts: dict[str, Counter], words: int = 50_000, grams: int = 20_000):
-        """Keeps the most frequent ``words`` and, of each length, ``grams`` per language; others count as unseen."""
+    def __init__(self, counts: dict[str, Counter]):
         self.languages = sorted(language for language, seen in counts.items() if seen)
-        self.words = self._table([dict(counts[x].most_common(words)) for x in self.languages])
+        self.words = self._table([counts[x] for x in self.languages])
         self.grams = {}
         for size in range(1, LONGEST + 1):
             seen = []
@@ -45,7 +51,7 @@ class LanguageModel:
                 for word, count in counts[language].items():
                     for gram in _grams(word, size):
                         found[gram] += count
-                seen.append(dict(found.most_common(grams)))
+                seen.append(found)
             self.grams[size] = self._table(seen)
 
     @staticmethod
@@ -64,7 +70,7 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def learn_languages(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
+def learn_languages(docs: DataFrame, per_language: int = 700) -> LanguageModel:
     """Learns from about ``per_language`` documents of each language, chosen by a hash of their id among those that
     have a language and are not held out."""
     known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
@@ -78,7 +84,7 @@ def learn_languages(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
         seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for text, language in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                seen[language].update(_WORD.findall((text or "").lower()))
+                seen[language].update(words_of(text))
         rows = [(language, word, n) for language, words in seen.items() for word, n in words.items()]
         columns = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
@@ -123,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores = _Scores(own)
             names, chances = [], []
             for text in batch["text"].to_pylist():
-                words = _WORD.findall(text.lower()) if text and own.languages else []
+                words = words_of(text) if own.languages else []
                 if not words:
                     names.append(UNKNOWN)
                     chances.append(0.0)
@@ -141,6 +147,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def predicted_languages(docs: DataFrame) -> DataFrame:
-    """Learns from the documents that are not held out and predicts the language of all."""
+    """Learns from the documents that are not held out and predicts the language of all.
+
+    A text that is null, empty or without letters is ``und``; repeated rows each get their own result.
+    """
     found = identify_languages(docs, learn_languages(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLANK = " \t\n\u000b\u000c\r"
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on not or are this from at an have "
     "le la les de des du et un une que qui dans est pour pas sur en au ce il "
@@ -46,7 +47,7 @@ BASE_RULES = (
 RULES = BASE_RULES + (
     Rule("word_length", "try_divide(word_chars, n_words)", least=2, most=16),
     Rule("symbols", "try_divide(n_symbols, n_words)", most=0.25),
-    Rule("stop_words", "try_divide(n_stop_words, n_words)", least=0.02),
+    Rule("stop_words", "if(knows_stop_words, try_divide(n_stop_words, n_words), 1)", least=0.02),
     Rule("repeated_lines", "try_divide(dup_line_chars, line_chars)", most=0.3),
 )
 
@@ -74,7 +75,11 @@ def _covered(hashes: Column) -> Column:
 
 
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the counts that rules use: words, their characters, symbols, stop words, lines and repetitions."""
+    """Adds the counts that rules use: words, their characters, symbols, stop words, lines and repetitions.
+
+    ``knows_stop_words`` is false where a column ``lang`` names a language without a list of them.
+    """
+    known = F.coalesce(F.col("lang").isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
     whole = F.coalesce(F.col(text), F.lit(""))
     with_words = docs.withColumn(
         "__words", F.regexp_extract_all(whole, F.lit(r"[^ \t\n\x0B\f\r]++"), F.lit(0))).withColumn(
@@ -97,12 +102,12 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.length(F.array_join("__lines", "")) - F.length(F.array_join(F.array_distinct("__lines"), ""))).cast("long")
         .alias("dup_line_chars"),
         (F.col("n_words") - F.size(F.filter("__words", lambda w: ~w.isin(*sorted(set(STOP_WORDS)))))).cast("long")
-        .alias("n_stop_words"))
+        .alias("n_stop_words"), known.alias("knows_stop_words"))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document: its counts, whether a base rule failed, the failed rules' names, and the verdict."""
-    counts = measure_text(docs.select("doc_id", "text"))
+    counts = measure_text(docs.select("doc_id", "text", *({"lang"} & set(docs.columns))))
     failed = F.filter(F.array(*(F.when(~rule.passes(), F.lit(rule.name)) for rule in rules)), lambda x: x.isNotNull())
     base = [rule.name for rule in BASE_RULES]
     return counts.withColumn("failed_rules", failed).select(
@@ -113,7 +118,7 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    held = docs.select(F.struct("*").alias("__row"), F.col("text"))
+    held = docs.select(F.struct("*").alias("__row"), "text", *({"lang"} & set(docs.columns)))
     passed = F.lit(True)
     for rule in rules:
         passed = passed & rule.passes()

@@ -4,8 +4,9 @@ A capture is a transaction of three records: the request, the response (or a
 revisit of an equal payload), and metadata.  The request and the metadata name
 the response in ``WARC-Concurrent-To``; joining on it puts a capture together.
 
+Every record is a gzip member of its own, so readers can start at any of them.
 Files are written by Spark's text writer, so they appear only when complete and
-may lie in any store that Spark can write to.
+may lie in any store that Spark can write to; their names end in ``.txt``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from noticeyard.sources.staging import checkpoint_dir, materialize
 RECORDS = ("record_type string, record_id string, concurrent_to string, uri string, page_id bigint, "
            "payload_bytes bigint, payload_digest string, refers_to bigint, content string")
 
+#: What a revisit record says about the payload that it leaves out.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Adds ``digest``, ``size`` and ``refers_to``: of equal payloads that are large enough, the page with the largest
@@ -48,28 +52,42 @@ def _field(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]+", " "))
 
 
+def _compressed(batches):
+    """Each row's records as gzip members, without the last byte: the writer adds that."""
+    for batch in batches:
+        rows = [b"".join(gzip.compress(part, 6, mtime=0) for part in parts)[:-1] for parts in batch["records"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["value"])
+
+
 def write_archives(pages: DataFrame, folder: str, per_file: int = 1000) -> None:
-    """Writes three records per page to gzipped WARC files of at most ``per_file`` captures in a new folder."""
+    """Writes three records per page to WARC files of at most ``per_file`` captures in a new folder."""
     capture = F.concat(F.lit("<urn:capture:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(":"),
                        F.col("number"))
     about, uri = F.concat(capture, F.lit(":response>")), _field("WARC-Target-URI", F.col("url"))
+    now = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+    date = _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("size"), F.lit("\r\n\r\n"))
     response = _record(
-        F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"), about,
-        [uri, _field("Page-ID", F.col("page_id")), _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        F.when(revisit, "revisit").otherwise("response"), about,
+        [date, uri, _field("Content-Type", F.lit("application/http; msgtype=response")), _field("Page-ID", F.col("page_id")),
+         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), _field("WARC-Profile", F.when(revisit, PROFILE)),
          _field("Refers-To-Page-ID", F.col("refers_to"))],
-        F.when(F.col("refers_to").isNull(), F.concat(http, "html")).otherwise(http))
+        F.when(revisit, http).otherwise(F.concat(http, "html")))
     link = _field("WARC-Concurrent-To", about)
-    request = _record(F.lit("request"), F.concat(capture, F.lit(":request>")), [uri, link],
+    request = _record(F.lit("request"), F.concat(capture, F.lit(":request>")),
+                      [date, uri, _field("Content-Type", F.lit("application/http; msgtype=request")), link],
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n")))
-    metadata = _record(F.lit("metadata"), F.concat(capture, F.lit(":metadata>")), [uri, link],
+    metadata = _record(F.lit("metadata"), F.concat(capture, F.lit(":metadata>")),
+                       [date, uri, _field("Content-Type", F.lit("application/warc-fields")), link],
                        F.concat(F.lit("payloadBytes: "), F.col("size"), F.lit("\r\n")))
-    text = F.concat(request, response, metadata)
-    # The writer adds the line feed that ends the last record.
+    # A gzip member ends with its length in four bytes, lowest first, so that of the short metadata record ends with a
+    # zero byte: the one that separates lines here.
     (mark_revisits(pages).withColumn("number", F.monotonically_increasing_id())
-     .select(F.left(text, F.length(text) - 1).alias("value"))
-     .write.option("maxRecordsPerFile", per_file).option("compression", "gzip").text(folder))
+     .select(F.array(*(record.cast("binary") for record in (request, response, metadata))).alias("records"))
+     .mapInArrow(_compressed, "value binary").select(F.col("value").cast("string"))
+     .write.option("maxRecordsPerFile", per_file).option("lineSep", "\0").text(folder))
 
 
 def parse_records(content: bytes):
@@ -113,7 +131,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         ("record_type", pa.string()), ("record_id", pa.string()), ("concurrent_to", pa.string()), ("uri", pa.string()),
         ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
         ("refers_to", pa.int64()), ("content", pa.string())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
     return files.select("content").mapInArrow(run, RECORDS)
 
 
@@ -129,7 +147,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Writes all pages as WARC files, by default in a new folder beside the session's checkpoints, and reads the
-    captures back: one row per page."""
+    captures back: one row per page.  A null html is an empty payload; repeated rows and rows without an id stay apart."""
     spark = pages.sparkSession
     folder = folder or f"{checkpoint_dir(spark)}/warc-{uuid.uuid4()}"
     write_archives(pages, folder)

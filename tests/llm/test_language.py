@@ -27,3 +27,8 @@ def test_odd_rows(spark):
         "doc_id", "text", "CAST(NULL AS string) lang")).collect()} == {"und"}
     assert language.predicted_languages(docs.limit(0)).count() == 0
     assert language.predicted_languages(stored_documents(spark, "odd")).count() == stored_documents(spark, "odd").count()
+
+
+def test_letters_and_marks():
+    assert language.words_of("½ ² Ⅷ 12 _ !") == []
+    assert language.words_of("हिन्दी ไทยที่ Été x2y") == ["हिन्दी", "ไทยที่", "été", "x", "y"]

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from noticeyard.llm import quality
 from tests.llm.samples import documents, stored_documents
 
@@ -65,3 +66,10 @@ def test_a_short_repeated_line_does_not_reject_long_prose(spark):
     assert [r["doc_id"] for r in quality.keep_good_documents(docs).collect()] == [0]
     assert {r["doc_id"]: "repeated_lines" in r["failed_rules"] for r in quality.judge_quality(docs).collect()} == {
         0: False, 1: True}
+
+
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    prose = " ".join(f"слово{i} длинное{i}" for i in range(60))
+    docs = documents(spark, [prose, prose]).withColumn("lang", F.when(F.col("doc_id") == 0, "ru").otherwise("en"))
+    assert [r["kept"] for r in quality.judge_quality(docs).orderBy("doc_id").collect()] == [True, False]
+    assert [r["doc_id"] for r in quality.keep_good_documents(docs).collect()] == [0]

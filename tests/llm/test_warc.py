@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import os
+import re
+import zlib
 
 import pytest
 from noticeyard.llm import warc
@@ -41,9 +42,24 @@ def test_round_trip(spark, tmp_path):
     captures = warc.archive_pages(spark.createDataFrame(rows, SCHEMA), folder)
     assert result(captures) == expected(rows)
     assert captures.filter("request IS NULL OR metadata IS NULL").count() == 0
-    stored = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".gz")]
-    records = [r for f in stored for r in warc.parse_records(gzip.open(f).read())]
+    stored = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".txt")]
+    records = []
+    for path in stored:
+        with open(path, "rb") as file:
+            left = file.read()
+        while left:  # each record is a member that can be read alone
+            member = zlib.decompressobj(31)
+            records += warc.parse_records(member.decompress(left))
+            left = member.unused_data
     assert len(records) == 3 * len(rows)
+    for fields, _ in records:
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+
+
+def test_very_long_page(spark):
+    rows = [(1, "http://a.example/", "made up " * 3_000_000), (2, "http://b.example/", "short")]
+    assert result(warc.archive_pages(spark.createDataFrame(rows, SCHEMA))) == expected(rows)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -1,8 +1,9 @@
 """Finding credentials in whole texts: fixed patterns, and a small character network for what they miss.
 
 The network reads every long token that holds a digit, with the characters
-around it.  It learns from labelled findings: tokens that the fixed patterns
-call secrets against tokens that they do not.  Half of the time the words in
+around it.  It learns from labelled findings in a random sample of the texts:
+what the fixed patterns call secrets and made-up credentials of other shapes,
+against other long tokens.  Half of the time the words in
 front are hidden, so that it also learns what a secret itself looks like.  Its
 scores are calibrated on held-out findings, and the threshold is the highest
 one that still finds the required share of them.
@@ -11,6 +12,7 @@ one that still finds the required share of them.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from dataclasses import dataclass
 
@@ -134,23 +136,54 @@ def train(findings: list[tuple[str, int]], recall: float = 0.95, epochs: int = 3
     return net
 
 
-def labelled_findings(docs: DataFrame, limit: int = 3000) -> list[tuple[str, int]]:
-    """At most ``limit`` labelled windows of each label, to train on."""
+_MIXED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+#: Alphabet, least and greatest length, and what the secret starts with.
+SHAPES = ((_MIXED, 20, 48, ("",)), (_MIXED + "+/", 32, 64, ("",)), (_MIXED + "_-", 24, 60, ("sk_", "ghp_", "key-", "eyJ")),
+          ("ABCDEF0123456789", 32, 64, ("",)), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16, 40, ("",)))
+
+
+def made_up_secret(rng: random.Random) -> str:
+    """A random credential of a common shape.  It opens nothing."""
+    letters, least, most, starts = rng.choice(SHAPES)
+    return rng.choice(starts) + "".join(rng.choices(letters, k=rng.randint(least, most))) + rng.choice("0123456789")
+
+
+def harmless_token(rng: random.Random, words: list[str]) -> str:
+    """A long token with digits that is no secret: a number, or a name made of the text's own words."""
+    if rng.random() < 0.4:
+        return "".join(rng.choices("0123456789", k=rng.randint(16, 24)))
+    parts = [rng.choice(words) for _ in range(6)]
+    return (rng.choice("-_/").join(parts) + str(rng.randint(1, 2030)))[-rng.randint(20, 60):]
+
+
+def labelled_findings(docs: DataFrame, sample: int = 3000) -> list[tuple[str, int]]:
+    """Labelled windows from about ``sample`` random documents, to train on.
+
+    Each document gives up to ten of its own long tokens, labelled by whether
+    a fixed pattern calls them secrets, and is set two made-up tokens: a
+    secret that no fixed pattern knows, and a harmless one.
+    """
 
     def run(batches):
         for batch in batches:
             rows = []
-            for text in batch["text"].to_pylist():
-                spans = base_spans(text or "")
-                for start, end in candidates(text or ""):
-                    label = any(a < end and start < b for a, _, b in spans)
-                    rows.append((windows(text, start, end)[0], int(label)))
+            for text, key in zip(batch["text"].to_pylist(), batch["key"].to_pylist()):
+                rng, spans, own = random.Random(key), base_spans(text), candidates(text)
+                for start, end in rng.sample(own, min(len(own), 10)):
+                    rows.append((windows(text, start, end)[0], int(any(a < end and start < b for a, _, b in spans))))
+                words = re.findall(r"[A-Za-z]+", text) or ["none"]
+                for label, token in ((1, made_up_secret(rng)), (0, harmless_token(rng, words))):
+                    at = text.find(" ", rng.randrange(len(text))) + 1
+                    rows.append((windows(f"{text[:at]}{token} {text[at:]}", at, at + len(token))[0], label))
             shown, labels = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(shown, pa.string()), pa.array(labels, pa.int32())],
                                              names=["shown", "label"])
 
-    found = docs.select("text").mapInArrow(run, "shown string, label int")
-    return [(r["shown"], r["label"]) for label in (1, 0) for r in found.filter(F.col("label") == label).take(limit)]
+    count = max(docs.count(), 1)
+    key = F.xxhash64("doc_id", "text")
+    chosen = docs.filter((F.col("text") != "") & (F.pmod(key, F.lit(1 << 30)) < sample * (1 << 30) // count))
+    rows = chosen.select("text", key.alias("key")).mapInArrow(run, "shown string, label int").collect()
+    return sorted((row["shown"], row["label"]) for row in rows)
 
 
 def find_secrets(docs: DataFrame, network: Network | None = None) -> DataFrame:

@@ -62,3 +62,25 @@ def test_network_finds_unseen_secrets(spark):
     assert secrets.train([]) is None
     found = secrets.find_secrets(documents(spark, [made_up(1), "nothing here", None]), net).orderBy("doc_id").collect()
     assert [len(r["secrets"]) for r in found] == [1, 0, 0]
+
+
+def test_finds_what_the_fixed_patterns_miss(spark):
+    """Made-up credentials and harmless tokens set into stored texts that the network did not learn from."""
+    docs = stored_documents(spark, "sf0.01")
+    net = secrets.train(secrets.labelled_findings(docs))
+    rng = random.Random(11)
+    words = "report page notice market interval schedule update".split()
+    texts = [r["text"] for r in docs.orderBy("doc_id").limit(400).collect() if r["text"]]
+    set_in, tokens = [], []
+    for i, text in enumerate(texts):
+        token = secrets.made_up_secret(rng) if i % 2 else secrets.harmless_token(rng, words)
+        at = text.find(" ") + 1
+        set_in.append(f"{text[:at]}{token} {text[at:]}")
+        tokens.append((at, at + len(token)))
+    hit = {True: [], False: []}
+    for row in secrets.find_secrets(documents(spark, set_in), net).collect():
+        start, end = tokens[row["doc_id"]]
+        hit[row["doc_id"] % 2 == 1].append(any(x["kind"] == "model" and x["start"] < end and start < x["end"] for x in row["secrets"]))
+    assert np.mean(hit[True]) >= 0.8 and np.mean(hit[False]) <= 0.05, (np.mean(hit[True]), np.mean(hit[False]))
+    untouched = secrets.find_secrets(documents(spark, texts), net).collect()
+    assert np.mean([any(x["kind"] == "model" for x in r["secrets"]) for r in untouched]) <= 0.02

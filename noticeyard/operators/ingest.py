@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticeyard.functions.jobs import effective_priority, render_command, retry_budget, valid_priority
@@ -242,6 +242,12 @@ __all__ = ["FEED_FIELDS", "load_deliveries", "load_metrics", "staged_rows", "new
            "stored_publications", "new_jobs", "jobs_by_publication_date"]
 
 
+def window_start(newest: Column, as_of: Column) -> Column:
+    """Two hours before the newest publication date; without one, an hour before the UTC day before ``as_of``."""
+    fallback = F.timestamp_add("HOUR", F.lit(-1), F.date_sub(as_of.cast("date"), 1).cast("timestamp_ntz"))
+    return F.coalesce(F.timestamp_add("HOUR", F.lit(-2), newest), fallback)
+
+
 def ingest_window(publications: DataFrame, as_of_utc, zone: str = FEED_ZONE) -> DataFrame:
     """The next request window as local wall times and as text with offsets.
 
@@ -251,8 +257,7 @@ def ingest_window(publications: DataFrame, as_of_utc, zone: str = FEED_ZONE) ->
     """
     as_of = ntz_literal(as_of_utc)
     newest = publications.agg(F.max("publication_date").alias("_newest"))
-    fallback = F.timestamp_add("HOUR", F.lit(-1), F.date_sub(as_of.cast("date"), 1).cast("timestamp_ntz"))
-    start = F.coalesce(F.timestamp_add("HOUR", F.lit(-2), F.col("_newest")), fallback)
+    start = window_start(F.col("_newest"), as_of)
     end = next_local_midnight(as_of, zone)
     return newest.select(start.alias("start_local"), end.alias("end_local")).select(
         "start_local", "end_local",

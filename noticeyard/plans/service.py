@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from noticeyard.functions.jobs import render_command
 from noticeyard.operators import ingest as ig
 from noticeyard.operators import lifecycle as lc
-from noticeyard.operators import outages
+from noticeyard.operators import coverage, outages
 from noticeyard.operators.feed_analytics import job_publication_lineage
 from noticeyard.plans import feed
 from noticeyard.plans.snapshot import merged_jobs
-from noticeyard.schemas import JOB_STATUSES
+from noticeyard.schemas import JOB_STATUSES, TYPE_COLUMNS
 from noticeyard.sources.runs import Run
 from noticeyard.sources.snapshots import publish_snapshot
 from noticeyard.sources.staging import checkpoint_dir, materialize
@@ -127,3 +127,27 @@ def publication_history(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     valid = materialize(ig.parsed_records(wh.feed_records).filter(F.size("reasons") == 0).drop("reasons"))
     return outages.publication_history(valid, wh.publications, wh.publication_types)
+
+
+def missed_by_window(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return coverage.missed_by_window(wh.feed_records, materialize(feed.load(spark, root).publications), wh.publications)
+
+
+def redundant_jobs(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return coverage.redundant_jobs(merged_jobs(lc.apply_job_events(wh.queue_jobs, wh.job_events), feed.load(spark, root).jobs))
+
+
+def enqueue_revisions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Enqueues jobs for notices revised after they were stored, and returns these jobs.
+
+    The job table with them becomes version 1 in ``store``, a new folder if none is given.
+    """
+    wh = Warehouse(spark, root)
+    publications, types, load = _all_publications(spark, root)
+    stored = publications.join(types.select("atl_pub_xref", *TYPE_COLUMNS), "atl_pub_xref", "left")
+    jobs = materialize(merged_jobs(lc.apply_job_events(wh.queue_jobs, wh.job_events), load.jobs))
+    new = materialize(coverage.revision_jobs(publication_history(spark, root), stored, wh.publication_types, jobs))
+    publish_snapshot(merged_jobs(jobs, new), store or f"{checkpoint_dir(spark)}/revisions-{uuid.uuid4()}", 1)
+    return new

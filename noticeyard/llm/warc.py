@@ -15,6 +15,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +56,7 @@ def _field(name: str, value: Column) -> Column:
 def _compressed(batches):
     """Each row's records as gzip members, without the last byte: the writer adds that."""
     for batch in batches:
-        rows = [b"".join(gzip.compress(part, 6, mtime=0) for part in parts)[:-1] for parts in batch["records"].to_pylist()]
+        rows = [b"".join(gzip.compress(part, 1, mtime=0) for part in parts)[:-1] for parts in batch["records"].to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["value"])
 
 
@@ -90,6 +91,20 @@ def write_archives(pages: DataFrame, folder: str, per_file: int = 1000) -> None:
      .write.option("maxRecordsPerFile", per_file).option("lineSep", "\0").text(folder))
 
 
+def members(content: memoryview, step: int = 1 << 14):
+    """What each gzip member holds.  Reading in small steps keeps what lies behind a member from being copied."""
+    at = 0
+    while at < len(content):
+        reader, parts = zlib.decompressobj(31), []
+        while not reader.eof:
+            if at >= len(content):
+                raise EOFError("the last record is cut off")
+            parts.append(reader.decompress(content[at:at + step]))
+            at += step
+        at = min(at, len(content)) - len(reader.unused_data)
+        yield b"".join(parts)
+
+
 def parse_records(content: bytes):
     """Yields (fields, block) of each record; block lengths come from the records, never from searching for an end."""
     at = 0
@@ -110,7 +125,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for fields, block in parse_records(gzip.decompress(content.as_buffer())):
+                records = (record for member in members(memoryview(content.as_buffer())) for record in parse_records(member))
+                for fields, block in records:
                     kind, size, digest = fields["WARC-Type"], None, None
                     if kind in ("response", "revisit"):
                         http, _, payload = block.partition(b"\r\n\r\n")

@@ -312,35 +312,38 @@ def apply_job_events(jobs: DataFrame, events: DataFrame) -> DataFrame:
     return fold_events(jobs, applicable_events(jobs, events))
 
 
-def state_timeline(jobs: DataFrame, events: DataFrame) -> DataFrame:
-    """Every state each job holds: from ``since`` (NULL for the snapshot) until ``until``.
+def states_between_events(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Every state each job holds, from ``since`` (NULL for the snapshot), with the event that ends it as ``next``.
 
-    The fold keeps the list of states it passes through; ``until`` is the
-    time of the next event (NULL for the last state).
+    ``events`` are distinct events of known jobs with their outcomes; those of
+    an unknown kind change nothing.  ``next`` is NULL for a job's last state.
     """
-    applicable = applicable_events(jobs, events)
-    per_job = (applicable.groupBy("queue_id")
+    per_job = (events.groupBy("queue_id")
                .agg(F.array_sort(F.collect_list(F.struct(
                    "seq", "event_id", "kind", "event_time", "success", "error", "priority"))).alias("_events")))
     joined = jobs.join(per_job, "queue_id", "left")
-    null_ts = F.lit(None).cast("timestamp_ntz")
+    known = F.when(F.col("_events").isNotNull(), F.col("_events")).otherwise(F.array())
 
     def entry(since: Column, state: Column) -> Column:
         return F.struct(since.alias("since"), *[state[c].alias(c) for c in STATE_COLUMNS])
 
     snapshot = F.struct(*[F.col(c).alias(c) for c in STATE_COLUMNS])
-    init = F.struct(snapshot.alias("cur"), F.array(entry(null_ts, snapshot)).alias("hist"))
+    init = F.struct(snapshot.alias("cur"), F.array(entry(F.lit(None).cast("timestamp_ntz"), snapshot)).alias("hist"))
 
     def step(acc: Column, e: Column) -> Column:
         nxt = _step(acc["cur"], e)
         return F.struct(nxt.alias("cur"), F.array_append(acc["hist"], entry(e["event_time"], nxt)).alias("hist"))
 
-    hist = F.aggregate(F.coalesce(F.col("_events"), F.array()), init, step)["hist"]
-    spans = F.transform(hist, lambda x, i: F.struct(
-        x.alias("state"), F.try_element_at(hist, i + 2)["since"].alias("until")))
-    return (joined.select("queue_id", F.explode(spans).alias("_s"))
-            .select("queue_id", F.col("_s.state.since").alias("since"), F.col("_s.until").alias("until"),
-                    *[F.col(f"_s.state.{c}").alias(c) for c in STATE_COLUMNS]))
+    spans = F.zip_with(F.aggregate(known, init, step)["hist"], known,
+                       lambda state, event: F.struct(state.alias("state"), event.alias("next")))
+    return (joined.select("queue_id", "report_name", F.explode(spans).alias("_s"))
+            .select("queue_id", "report_name", "_s.state.*", "_s.next"))
+
+
+def state_timeline(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Every state each job holds: from ``since`` (NULL for the snapshot) until ``until`` (NULL for the last state)."""
+    return states_between_events(jobs, applicable_events(jobs, events)).select(
+        "queue_id", "since", F.col("next.event_time").alias("until"), *STATE_COLUMNS)
 
 
 # DuckDB SQL of the bulk transitions at the snapshot time.

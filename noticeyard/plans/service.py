@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from noticeyard.functions.jobs import render_command
 from noticeyard.operators import ingest as ig
 from noticeyard.operators import lifecycle as lc
-from noticeyard.operators import coverage, outages
+from noticeyard.operators import coverage, job_states, outages
 from noticeyard.operators.feed_analytics import job_publication_lineage
 from noticeyard.plans import feed
-from noticeyard.plans.snapshot import merged_jobs
+from noticeyard.plans.queue import SNAPSHOT_TIME
+from noticeyard.plans.snapshot import merged_jobs, next_job_snapshot
 from noticeyard.schemas import JOB_STATUSES, TYPE_COLUMNS
 from noticeyard.sources.runs import Run
 from noticeyard.sources.snapshots import publish_snapshot
@@ -151,3 +152,17 @@ def enqueue_revisions(spark: SparkSession, root: str, store: str | None = None)
     new = materialize(coverage.revision_jobs(publication_history(spark, root), stored, wh.publication_types, jobs))
     publish_snapshot(merged_jobs(jobs, new), store or f"{checkpoint_dir(spark)}/revisions-{uuid.uuid4()}", 1)
     return new
+
+
+def validate_job_events(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return job_states.validate_job_events(wh.queue_jobs, wh.job_events)
+
+
+def job_time_by_state(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return job_states.job_time_by_state(wh.queue_jobs, wh.job_events, SNAPSHOT_TIME)
+
+
+def backlog_drain_forecast(spark: SparkSession, root: str, as_of: str = RUN_TIME, workers: int = 3) -> DataFrame:
+    return job_states.backlog_drain_forecast(next_job_snapshot(spark, root), Warehouse(spark, root).queue_jobs, as_of, workers)

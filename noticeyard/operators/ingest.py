@@ -80,13 +80,17 @@ def all_publication_types(types: DataFrame, new_types: DataFrame) -> DataFrame:
     return types.unionByName(new_types.drop("first_delivery_id"))
 
 
-def stored_publications(staged: DataFrame, publications: DataFrame, all_types: DataFrame,
-                        source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """Publications the loads store: ids not stored before, from their first staged row."""
+def first_new_rows(staged: DataFrame, publications: DataFrame, source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """The first staged row of each publication id that was not stored before."""
     fresh = staged.join(publications.select(F.col("publication_id").cast("int").alias("publication_id")),
                         "publication_id", "left_anti")
-    first = first_per_key(fresh, ["publication_id"], [*LOAD_ORDER, *source_order])
-    keyed = first.join(all_types.select("atl_pub_xref", *TYPE_COLUMNS), TYPE_COLUMNS, "inner")
+    return first_per_key(fresh, ["publication_id"], [*LOAD_ORDER, *source_order])
+
+
+def stored_publications(staged: DataFrame, publications: DataFrame, all_types: DataFrame,
+                        source_order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
+    """Publications the loads store, with the keys of their types."""
+    keyed = first_new_rows(staged, publications, source_order).join(all_types.select("atl_pub_xref", *TYPE_COLUMNS), TYPE_COLUMNS, "inner")
     return keyed.select(
         "publication_id", "atl_pub_xref", "publication_date", "opr_dt", "opr_hr", "opr_interval",
         "posted_at", F.col("delivery_id").alias("batch_id"),

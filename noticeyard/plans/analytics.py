@@ -11,8 +11,7 @@ from noticeyard.operators import lifecycle as lc
 from noticeyard.operators import models as ml
 from noticeyard.operators import normalize as nz
 from noticeyard.operators import sketches as sk
-from noticeyard.operators.ingest import staged_rows
-from noticeyard.plans import feed
+from noticeyard.operators.ingest import first_new_rows, staged_rows
 from noticeyard.sources.staging import materialize
 from noticeyard.sources.tables import Warehouse
 
@@ -94,8 +93,8 @@ def repeated_feed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def dropped_revisions(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    result = feed.load(spark, root)
-    return fa.dropped_revisions(result.staged, result.publications, wh.publications, wh.publication_types)
+    staged = materialize(_staged(spark, root))
+    return fa.dropped_revisions(staged, first_new_rows(staged, wh.publications), wh.publications, wh.publication_types)
 
 
 def delivery_overlap(spark: SparkSession, root: str) -> DataFrame:

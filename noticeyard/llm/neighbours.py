@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from noticeyard.sources.staging import materialize
 
 DEGREE, BLOCK = 32, 400
+#: Nodes that a search keeps from hop to hop.
+WIDTH = 160
 _EDGES = "node bigint, near array<bigint>, score array<float>"
 
 
@@ -136,22 +138,29 @@ def build_graph(nodes: DataFrame, rounds: int = 3) -> DataFrame:
     return graph
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, hops: int = 2) -> DataFrame:
-    """Greedy search for ``queries(node)``: each hop visits the neighbours of the best nodes found."""
+def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, hops: int = 3) -> DataFrame:
+    """Greedy search for ``queries(node)``: each hop visits the neighbours of the ``WIDTH`` best nodes found.
+
+    The search keeps more nodes than it returns neighbours for: where vectors
+    have no clusters, the way to a near one often leads over farther ones.
+    """
     found = graph.join(queries, "node")
+    passed = queries.select("node", F.array().cast("array<bigint>").alias("passed"))
     for _ in range(hops):
         seen = found.select("node", F.explode("near").alias("other"))
-        ahead = seen.join(graph.select(F.col("node").alias("other"), F.col("near").alias("next")), "other").select(
-            "node", F.explode("next").alias("other"))
+        ahead = (found.join(passed, "node").select("node", F.explode(F.array_except("near", "passed")).alias("other"))
+                 .join(graph.select(F.col("node").alias("other"), F.col("near").alias("next")), "other")
+                 .select("node", F.explode("next").alias("other")))
         new = ahead.union(seen).union(queries.select("node", F.col("node").alias("other"))).distinct()
         held = new.join(nodes.select(F.col("node").alias("other"), "code"), "other")
 
         def score(table: pa.Table) -> list:
             query, others, (codes, factors) = table["node"][0].as_py(), table["other"].to_numpy(), _codes(table["code"])
             scores = (codes * factors) @ codes[np.flatnonzero(others == query)[0]]
-            top = [i for i in np.argsort(-scores, kind="stable")[:DEGREE + 1] if others[i] != query][:DEGREE]
+            top = [i for i in np.argsort(-scores, kind="stable")[:WIDTH + 1] if others[i] != query][:WIDTH]
             return [(query, others[top], scores[top])]
 
+        passed = found.select("node", F.col("near").alias("passed"))
         found = materialize(_grouped(held, "node", score, _EDGES))
     return found
 
@@ -189,7 +198,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
                           .select(F.col("vec_id").alias("query_id"), "node"))
     asked = queries.select("node").distinct()
     found = search_graph(build_graph(nodes), nodes, asked)
-    near = asked.select("node", F.col("node").alias("other")).union(found.select("node", F.explode("near").alias("other")))
+    near = asked.select("node", F.col("node").alias("other")).union(found.select(
+        "node", F.explode(F.slice("near", 1, 2 * DEGREE)).alias("other")))
     own = nodes.select("node", F.col("embedding").alias("own"))
     theirs = nodes.select(F.col("node").alias("other"), "print", "embedding")
     product = F.aggregate(F.zip_with("own", "embedding", lambda a, b: a.cast("double") * b.cast("double")),

@@ -62,3 +62,15 @@ def test_one_very_long_vector_leaves_the_others_apart(spark):
         got[r["query_id"]].add(r["vec_id"])
     want = brute_force(rows, lambda i: i % 20 == 0)
     assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.9
+
+
+def test_recall_on_vectors_without_clusters(spark):
+    vectors = np.random.default_rng(7).normal(size=(20000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    got = defaultdict(set)
+    for r in neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"),
+                                        F.col("vec_id") % 20 == 0).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    want = brute_force(rows, lambda i: i % 20 == 0)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.9

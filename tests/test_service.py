@@ -53,6 +53,13 @@ def test_a_stopped_run_goes_on_where_it_was(spark, small, tmp_path, monkeypatch)
         assert rows_of_spark(Run(spark, store).read(table)) == rows_of_spark(Run(spark, whole).read(table)), table
 
 
+def test_a_load_is_stored_in_one_file(spark, tmp_path):
+    rows = spark.range(300, numPartitions=6).selectExpr("id publication_id", "id % 5 batch_id")
+    stored = Run(spark, str(tmp_path)).write_once("loads", lambda: rows, partition_by=("batch_id",))
+    assert len(stored.inputFiles()) == 5
+    assert rows_of_spark(stored.selectExpr("publication_id", "cast(batch_id as bigint) batch_id")) == rows_of_spark(rows)
+
+
 def test_counts_add_up(spark, small):
     counts = {r["measure"]: r["value"] for r in service.run_service_cycle(spark, small).collect()}
     assert len(counts) == 11

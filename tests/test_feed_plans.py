@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from noticeyard.operators import normalize as nz
-from noticeyard.schemas import FEED_RECORDS
+from noticeyard.schemas import FEED_RECORDS, PUBLICATIONS, PUBLICATION_TYPES, QUEUE_JOBS
+from noticeyard.streaming.loader import LoaderState, load_micro_batch, stored_by_stream
 
 AT = datetime(2026, 3, 1)
 
@@ -25,3 +26,13 @@ def test_a_filter_on_reasons_does_not_parse_again(spark):
     filters = [line for line in rejected._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert filters and not any("array_position" in line or "RLIKE" in line for line in filters)
     assert [(r["row_no"], r["reasons"]) for r in rejected.collect()] == [(2, ["missing_publication_id"])]
+
+
+def test_a_micro_batch_is_parsed_once(spark, tmp_path, monkeypatch):
+    calls, resolve = [], nz.with_resolved_text
+    monkeypatch.setattr(nz, "with_resolved_text", lambda records: calls.append(1) or resolve(records))
+    empty = [spark.createDataFrame([], schema) for schema in (PUBLICATION_TYPES, PUBLICATIONS, QUEUE_JOBS)]
+    load_micro_batch(_records(spark, [(1, 1, _notice("7")), (1, 2, _notice("x"))]), 0, LoaderState(*empty, str(tmp_path)))
+    counts = stored_by_stream(spark, str(tmp_path), "metrics").first()
+    assert len(calls) == 1
+    assert [counts[c] for c in ("records", "rejected", "staged", "new_types", "new_publications", "new_jobs")] == [2, 1, 1, 1, 1, 0]

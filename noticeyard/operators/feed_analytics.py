@@ -94,12 +94,18 @@ def job_publication_lineage(jobs: DataFrame, publications: DataFrame, types: Dat
 
 def feed_header_drift(records: DataFrame) -> DataFrame:
     """Header layouts of CSV members (names of each member's first record, as delivered)."""
-    csv = csv_records(records)
-    members = csv.groupBy("delivery_id", "member_name").agg(
-        F.min(F.struct("row_no", "fields")).alias("_first"),
+    no_row = F.lit(-(2 ** 31) - 1)  # a record without a number comes first
+    csv = csv_records(records).withColumn("_row", F.coalesce(F.col("row_no").cast("long"), no_row))
+    # Members are few beside their records: counted first, they find their first records without a sort of whole records.
+    counted = csv.groupBy("delivery_id", "member_name").agg(
+        F.min("_row").alias("_row"),
         F.count(F.lit(1)).alias("_records"),
         F.min("delivered_at").alias("_first_seen"),
-        F.max("delivered_at").alias("_last_seen"))
+        F.max("delivered_at").alias("_last_seen")).alias("m")
+    key = ["delivery_id", "member_name", "_row"]
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"m.{c}")) for c in key]
+    members = csv.select(*key, "fields").alias("r").join(F.broadcast(counted), same).groupBy(
+        "m.delivery_id", "m.member_name", "_records", "_first_seen", "_last_seen").agg(F.min(F.struct("fields")).alias("_first"))
     names = F.filter(F.transform(F.col("_first.fields"), lambda x: x["name"]), lambda n: n.isNotNull())
     layouts = members.select(names.alias("header_names"), "_records", "_first_seen", "_last_seen")
     normalized = F.transform(F.col("header_names"), _normalized_name)

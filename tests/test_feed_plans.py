@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from noticeyard.operators import normalize as nz
+from noticeyard.operators.feed_analytics import feed_header_drift
 from noticeyard.schemas import FEED_RECORDS, PUBLICATIONS, PUBLICATION_TYPES, QUEUE_JOBS
 from noticeyard.streaming.loader import LoaderState, load_micro_batch, stored_by_stream
 
@@ -36,3 +37,10 @@ def test_a_micro_batch_is_parsed_once(spark, tmp_path, monkeypatch):
     counts = stored_by_stream(spark, str(tmp_path), "metrics").first()
     assert len(calls) == 1
     assert [counts[c] for c in ("records", "rejected", "staged", "new_types", "new_publications", "new_jobs")] == [2, 1, 1, 1, 1, 0]
+
+
+def test_header_layouts_come_from_first_records_without_sorting_all(spark):
+    rows = [(1, 2, {"b": "1"}), (1, 1, {"a": "1"}), (1, 1, {"a": "1"}), (2, 5, {"c": "1"}), (2, None, {"d": "1"}), (None, 1, {"a": "2"})]
+    layouts = feed_header_drift(_records(spark, rows))
+    assert "BroadcastHashJoin" in layouts._jdf.queryExecution().executedPlan().toString()
+    assert {(tuple(r["header_names"]), r["members"], r["records"]) for r in layouts.collect()} == {(("a",), 2, 4), (("d",), 1, 2)}

@@ -122,6 +122,12 @@ def test_publication_history(spark, scale):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_publication_history_is_ordered_in_one_shuffle(spark, small):
+    """One shuffle finds each delivery's last record, and one puts the states of a publication in order."""
+    plan = service.publication_history(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(publication_id") == 2
+
+
 def test_ranges_of_a_hot_key(spark):
     """Made-up rows, most of them of one key, split into ranges of ten."""
     rng = random.Random(3)

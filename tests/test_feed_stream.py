@@ -1,7 +1,9 @@
-"""Landed archives keep ids of their own."""
+"""Landed archives keep ids of their own, and publications are found by their first valid row."""
 
 from __future__ import annotations
 
+from noticeyard.operators import ingest
+from noticeyard.sources.tables import read_table
 from noticeyard.streaming.feed_stream import archives_of_files
 
 
@@ -14,3 +16,12 @@ def test_archive_ids_stay_apart(spark):
     assert (ids["notice_feed_1.zip"], ids["notice_feed_12.zip"]) == (1, 12)
     assert len(set(ids.values())) == len(names) and all(ids[name] < 0 for name in names[2:])
     assert {r["path"].rsplit("/")[-1]: r["archive_id"] for r in archives_of_files(files).collect()} == ids
+
+
+def test_first_valid_rows_are_the_first_staged(spark, small):
+    """They are found in one shuffle."""
+    records = read_table(spark, small, "feed_records")
+    first = ingest.first_valid_rows(records)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    staged = ingest.first_per_key(ingest.staged_rows(records), ["publication_id"], [*ingest.LOAD_ORDER, *ingest.SOURCE_ORDER])
+    assert sorted(first.collect()) == sorted(staged.select(*first.columns).collect())

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from noticeyard.operators import coverage
+from noticeyard.operators import coverage, ingest
 from noticeyard.plans import feed, service, snapshot
 from noticeyard.schemas import TYPE_COLUMNS
 from noticeyard.sources.tables import Warehouse
@@ -73,3 +73,11 @@ def test_revisions_get_jobs_once(spark, small):
         assert j["source_posted_at"] == j["queued_at"] == now["valid_from"]
         assert j["sys_string"].startswith(types[tuple(now[c] for c in TYPE_COLUMNS)]["sys_string"])
         assert (j["opr_dt"], j["opr_hr"], j["opr_interval"]) == (now["opr_dt"], now["opr_hr"], now["opr_interval"])
+
+
+def test_revisions_parse_the_feed_once(spark, small, monkeypatch):
+    calls, parse = [], ingest.parsed_records
+    monkeypatch.setattr(ingest, "parsed_records", lambda *a, **b: calls.append(a) or parse(*a, **b))
+    monkeypatch.setattr("noticeyard.operators.normalize.valid_rows", lambda *a, **b: pytest.fail("parsed again"))
+    service.enqueue_revisions(spark, small)
+    assert len(calls) == 1

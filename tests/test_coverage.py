@@ -9,7 +9,7 @@ import pytest
 
 from noticeyard.operators import coverage, ingest
 from noticeyard.plans import feed, service, snapshot
-from noticeyard.schemas import TYPE_COLUMNS
+from noticeyard.schemas import TABLE_SCHEMAS, TYPE_COLUMNS
 from noticeyard.sources.tables import Warehouse
 from tests.conftest import data_dir
 
@@ -75,9 +75,11 @@ def test_revisions_get_jobs_once(spark, small):
         assert (j["opr_dt"], j["opr_hr"], j["opr_interval"]) == (now["opr_dt"], now["opr_hr"], now["opr_interval"])
 
 
-def test_revisions_parse_the_feed_once(spark, small, monkeypatch):
+def test_revisions_parse_the_feed_once(spark, tmp_path, monkeypatch):
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     calls, parse = [], ingest.parsed_records
     monkeypatch.setattr(ingest, "parsed_records", lambda *a, **b: calls.append(a) or parse(*a, **b))
     monkeypatch.setattr("noticeyard.operators.normalize.valid_rows", lambda *a, **b: pytest.fail("parsed again"))
-    service.enqueue_revisions(spark, small)
+    assert service.enqueue_revisions(spark, str(tmp_path)).isEmpty()
     assert len(calls) == 1

@@ -17,6 +17,7 @@ from noticeyard.operators.events import distinct_events, with_outcome
 from noticeyard.operators.ingest import all_publication_types
 from noticeyard.operators.outages import VALUE_COLUMNS
 from noticeyard.plans import analytics, feed, queue, service
+from noticeyard.schemas import TABLE_SCHEMAS
 from noticeyard.sources.tables import Warehouse
 from tests.conftest import data_dir
 
@@ -122,9 +123,11 @@ def test_publication_history(spark, scale):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
-def test_publication_history_is_ordered_in_one_shuffle(spark, small):
+def test_publication_history_is_ordered_in_one_shuffle(spark, tmp_path):
     """One shuffle finds each delivery's last record, and one puts the states of a publication in order."""
-    plan = service.publication_history(spark, small)._jdf.queryExecution().executedPlan().toString()
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = service.publication_history(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(publication_id") == 2
 
 

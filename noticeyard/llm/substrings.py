@@ -3,8 +3,10 @@
 Every string of 50 bytes belongs to one anchor, the 20 bytes in it whose hash
 is smallest, so equal strings have equal anchors and meet in one place.
 Neighbouring strings with the same anchor travel together as one stretch.
-Only stretches whose anchor several documents have travel at all, and equal
-stretches as one, with the smallest document that has them.
+Only stretches whose anchor several documents have travel at all, and their bytes
+only once for each block of texts, with the smallest document there that has them.
+
+Of documents with the same text only the first is looked at; the others lose all of it.
 
 Suffix arrays over the stretches of some anchors at a time, built by two-stage
 sorting, then put equal strings next to each other: common prefixes of 50 bytes
@@ -23,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticeyard.llm.bpe import blocks
+from noticeyard.llm.marks import marked, marks
 from noticeyard.llm.scratch import Scratch
-from noticeyard.llm.shingles import byte_runs
+from noticeyard.llm.shingles import byte_runs, byte_spans, mix
 from noticeyard.llm.suffix_array import adjacent_equal, suffix_array
 
 #: Bytes of a repeated string and of an anchor.
@@ -40,9 +43,13 @@ NO_ID = -(1 << 63)
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def _text_blocks(batches, *columns: str):
-    """Blocks of texts: their joined bytes, where each begins and the end, and the other columns as lists."""
+def _text_blocks(batches, firsts, *columns: str):
+    """Blocks of texts: their joined bytes, where each begins and the end, and the other columns as lists.
+
+    ``firsts`` marks the documents to look at; a copy of a whole text that shares a mark does no harm.
+    """
     for batch in batches:
+        batch = batch.filter(pa.array(marked(batch["doc_key"].to_numpy().view(np.uint64), firsts.value)))
         rows = zip(batch["text"].to_pylist(), *(batch[c].to_pylist() for c in columns))
         for block in blocks(rows, BLOCK_CHARS, size_of=lambda row: len(row[0] or "")):
             texts, *others = zip(*block)
@@ -50,12 +57,12 @@ def _text_blocks(batches, *columns: str):
             yield np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), others
 
 
-def common_levels(docs: DataFrame) -> tuple[np.ndarray, int]:
+def common_levels(docs: DataFrame, firsts) -> tuple[np.ndarray, int]:
     """Per bucket of anchor hashes 0 or, if its count is far above the mean, more the higher it is; and the mean."""
 
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
-        for data, _, _ in _text_blocks(batches):
+        for data, _, _ in _text_blocks(batches, firsts):
             total += np.bincount((byte_runs(data, ANCHOR) >> np.uint64(44)).astype(np.int64), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(total, SLICES)], pa.binary())],
@@ -67,7 +74,7 @@ def common_levels(docs: DataFrame) -> tuple[np.ndarray, int]:
             total += np.frombuffer(part, np.int64)
         return pa.table({"slice": tables["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = docs.select("text").mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(
+    rows = docs.select("doc_key", "text").mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(
         add, "slice int, counts binary").collect()
     total = np.zeros(BUCKETS, np.int64) if not rows else np.concatenate(
         [np.frombuffer(row["counts"], np.int64) for row in sorted(rows)])
@@ -97,12 +104,12 @@ def stretches(data: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> tuple
     return hashes[chosen[first]], text[first], starts[first], starts[last] + LENGTH
 
 
-def _repeated_anchors(docs: DataFrame, levels, parts: int) -> np.ndarray:
+def _repeated_anchors(docs: DataFrame, firsts, levels, parts: int) -> np.ndarray:
     """A mark for each anchor that several documents have; others may share it."""
     shift = np.uint64(64 - parts.bit_length() + 1)
 
     def run(batches):
-        for data, bounds, _ in _text_blocks(batches):
+        for data, bounds, _ in _text_blocks(batches, firsts):
             anchor, text, _, _ = stretches(data, bounds, levels.value)
             order = np.lexsort((text, anchor))
             anchor, text = anchor[order], text[order]
@@ -126,35 +133,49 @@ def _repeated_anchors(docs: DataFrame, levels, parts: int) -> np.ndarray:
         np.bitwise_or.at(bits, inverse, np.uint64(1) << (twice >> 26).astype(np.uint64))
         return pa.table({"slot": pa.array(slots, pa.int32()), "bits": pa.array(bits.view(np.int64))})
 
-    rows = docs.select("text").mapInArrow(run, "part bigint, anchors binary").groupBy("part").applyInArrow(
+    rows = docs.select("doc_key", "text").mapInArrow(run, "part bigint, anchors binary").groupBy("part").applyInArrow(
         repeated, "slot int, bits bigint").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    marks = np.zeros(MARKS, np.uint64)
-    marks[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return marks
+    repeats = np.zeros(MARKS, np.uint64)
+    repeats[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return repeats
 
 
-def _marked(anchor: np.ndarray, marks: np.ndarray, parts: int) -> np.ndarray:
+def _is_repeated(anchor: np.ndarray, repeats: np.ndarray, parts: int) -> np.ndarray:
     part = (anchor >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
     short = (anchor >> np.uint64(16)).astype("<u4").astype(np.int64)
-    return (marks[(short + part * 0x9E3779B1) % MARKS] >> (short >> 26).astype(np.uint64) & np.uint64(1)).astype(bool)
+    return (repeats[(short + part * 0x9E3779B1) % MARKS] >> (short >> 26).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
-def _found_stretches(docs: DataFrame, levels, marks: np.ndarray, parts: int) -> DataFrame:
-    """One row per stretch with a marked anchor: anchor, bytes, document and place."""
-    held = docs.sparkSession.sparkContext.broadcast(marks)
+def _found_stretches(docs: DataFrame, firsts, levels, repeats, parts: int, groups: int = 0) -> DataFrame:
+    """One row per stretch with a marked anchor: a hash of it as its name, and its document and place.
+
+    With a number of ``groups``, one row per such stretch and block of texts instead: name, bytes, the first and last
+    document there, and the group, which stretches with the same anchor share.
+    """
 
     def run(batches):
-        for data, bounds, (doc, key) in _text_blocks(batches, "doc", "doc_key"):
+        for data, bounds, (doc, key) in _text_blocks(batches, firsts, "doc", "doc_key"):
             anchor, text, start, end = stretches(data, bounds, levels.value)
-            chosen = _marked(anchor, held.value, parts)
+            chosen = _is_repeated(anchor, repeats.value, parts)
             anchor, text, start, end = anchor[chosen], text[chosen], start[chosen], end[chosen]
-            whole = data.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()),
-                 pa.array(np.array(doc, np.int64)[text]), pa.array(np.array(key, np.int64)[text]),
-                 pa.array((start - bounds[text]).astype(np.int32))], names=["anchor", "stretch", "doc", "doc_key", "start"])
-
-    return docs.mapInArrow(run, "anchor bigint, stretch binary, doc bigint, doc_key bigint, start int")
+            name, doc = mix(byte_spans(data, start, end) + anchor), np.array(doc, np.int64)[text]
+            if not groups:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name.view(np.int64)), pa.array(doc), pa.array(np.array(key, np.int64)[text]),
+                     pa.array((start - bounds[text]).astype(np.int32)), pa.array((end - start).astype(np.int32))],
+                    names=["name", "doc", "doc_key", "at", "size"])
+            elif len(name):
+                order = np.lexsort((doc, name))
+                new = np.flatnonzero(np.append(True, np.diff(name[order]) != 0))
+                one, last = order[new], order[np.append(new[1:], len(order)) - 1]
+                whole = data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((mix(anchor[one]) % np.uint64(groups)).astype(np.int64)), pa.array(name[one].view(np.int64)),
+                     pa.array([whole[a:b] for a, b in zip(start[one].tolist(), end[one].tolist())], pa.binary()),
+                     pa.array(doc[one]), pa.array(doc[last])], names=["group", "name", "stretch", "first", "last"])
+
+    return docs.mapInArrow(run, "group bigint, name bigint, stretch binary, first bigint, last bigint" if groups else
+                           "name bigint, doc bigint, doc_key bigint, at int, size int")
 
 
 def earlier_strings(texts: list[bytes], docs: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -182,11 +203,16 @@ def earlier_strings(texts: list[bytes], docs: np.ndarray) -> list[list[tuple[int
 
 
 def _solve(table: pa.Table) -> pa.Table:
-    """For distinct stretches: the spans that a smaller document has, within their smallest document."""
-    spans = earlier_strings(table["stretch"].to_pylist(), table["first"].to_numpy())
-    needed = np.array([bool(x) for x in spans]) | (table["first"].to_numpy() < table["last"].to_numpy())
+    """For each stretch: its smallest document, and the spans within it that a smaller document has."""
+    name, first = table["name"].to_numpy(), table["first"].to_numpy()
+    order = np.lexsort((first, name))
+    new = np.flatnonzero(np.append(True, np.diff(name[order]) != 0))
+    last, one = np.maximum.reduceat(table["last"].to_numpy()[order], new), order[new]
+    name, first = name[one], first[one]
+    spans = earlier_strings(table["stretch"].take(pa.array(one)).to_pylist(), first)
+    needed = np.array([bool(x) for x in spans]) | (first < last)
     rows = [[{"start": a, "end": b} for a, b in own] for own, keep in zip(spans, needed) if keep]
-    return pa.table({"name": table["name"].filter(pa.array(needed)), "first": table["first"].filter(pa.array(needed)),
+    return pa.table({"name": name[needed], "first": first[needed],
                      "early": pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
 
@@ -205,24 +231,27 @@ def _merged(spans):
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """One row per text with bytes to remove: ``doc_key``, a hash of id and text, and the spans of bytes."""
-    scratch = Scratch(docs.sparkSession)
+    scratch, broadcast = Scratch(docs.sparkSession), docs.sparkSession.sparkContext.broadcast
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    levels, mean = common_levels(keyed)
-    levels = docs.sparkSession.sparkContext.broadcast(levels)
+    texts = scratch.store("texts", keyed.select("doc", "doc_key", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("size")))
+    owners = scratch.store("owners", texts.groupBy("text_key").agg(
+        F.min(F.struct("doc", "doc_key")).alias("x"), F.max("doc").alias("last")).select("text_key", "x.*", "last"))
+    firsts = broadcast(marks(owners.select("doc_key")))
+    levels, mean = common_levels(keyed, firsts)
+    levels = broadcast(levels)
     parts = 1 << max(6, (mean * BUCKETS >> 26).bit_length())
-    found = _found_stretches(keyed, levels, _repeated_anchors(keyed, levels, parts), parts)
-    found = scratch.store("found", found.withColumn("name", F.xxhash64("anchor", "stretch")))
-    distinct = scratch.store("distinct", found.groupBy("anchor", "stretch").agg(
-        F.first("name").alias("name"), F.min("doc").alias("first"), F.max("doc").alias("last")))
-    groups = max(1, distinct.count() // STRETCHES)
-    solved = scratch.store("solved", distinct.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy(
+    repeats = broadcast(_repeated_anchors(keyed, firsts, levels, parts))
+    groups = max(1, 2 * mean * BUCKETS // (LENGTH - ANCHOR) // STRETCHES)
+    solved = scratch.store("solved", _found_stretches(keyed, firsts, levels, repeats, parts, groups).groupBy(
         "group").applyInArrow(_solve, "name bigint, first bigint, early " + SPANS))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    own = found.select("name", "doc", "doc_key", F.col("start").alias("at"), F.octet_length("stretch").alias("size")).join(
-        solved, "name").select("doc_key", "at", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(
-            F.col("early"))).alias("span"))
-    return own.groupBy("doc_key").agg(_merged(F.sort_array(F.collect_set(F.struct(
-        (F.col("at") + F.col("span.start")).alias("start"), (F.col("at") + F.col("span.end")).alias("end"))))).alias("spans"))
+    own = _found_stretches(keyed, firsts, levels, repeats, parts).join(solved, "name").select(
+        "doc_key", "at", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("early"))).alias("span")).select(
+        "doc_key", (F.col("at") + F.col("span.start")).alias("start"), (F.col("at") + F.col("span.end")).alias("end"))
+    copies = texts.filter(F.col("size") >= LENGTH).join(owners.filter("doc < last").select(
+        "text_key", F.col("doc").alias("first")), "text_key").filter("doc > first").select(
+        "doc_key", F.lit(0).alias("start"), F.col("size").alias("end"))
+    return own.union(copies).groupBy("doc_key").agg(_merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"))
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:

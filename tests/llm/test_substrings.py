@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from noticeyard.llm import substrings
+from noticeyard.sources.staging import checkpoint_dir
 from noticeyard.llm.suffix_array import suffix_array
 from tests.llm.samples import documents, stored_documents
 
@@ -52,6 +54,21 @@ def test_equals_a_table_of_all_strings(spark):
     check(documents(spark, texts))
 
 
+def test_keeps_no_copies_of_the_texts(spark):
+    """What a run stores for itself is smaller than the texts, though each passage of them is repeated."""
+    rng = random.Random(2)
+    passages = ["".join(rng.choices("abcdefghijklmnop ", k=2_000)) for _ in range(100)]
+    texts = [*passages, *passages, *(a + b for a, b in zip(passages, passages[1:]))]
+    folder = checkpoint_dir(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(path, name)) for path, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    check(documents(spark, texts))
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 def test_stored_documents(spark):
     check(stored_documents(spark))
 
